@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourwise.plans import analytics, mart
+from hourwise.plans import analytics, crm, mart, quality
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -39,6 +39,17 @@ QUERIES: dict[str, Query] = {
     "approx_distinct_devices_hourly": analytics.approx_distinct_devices_hourly,
     "signal_percentiles_daily": analytics.signal_percentiles_daily,
     "shared_device_ids": analytics.shared_device_ids,
+    "compact_crm_staging": crm.compact_crm_staging,
+    "crm_snapshot_diff": crm.crm_snapshot_diff,
+    "crm_deleted_devices": crm.crm_deleted_devices,
+    "orphan_devices": crm.orphan_devices,
+    "idle_devices": crm.idle_devices,
+    "crm_upsert_rejects": crm.crm_upsert_rejects,
+    "apply_defaults": crm.apply_defaults,
+    "crm_upsert": crm.crm_upsert,
+    "check_contracts": quality.check_contracts,
+    "quarantine_events": quality.quarantine_events,
+    "ingest_events": quality.ingest_events,
 }
 
 
