@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourwise.plans import analytics, crm, mart, quality
+from hourwise.plans import analytics, crm, mart, quality, reporting
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -50,6 +50,15 @@ QUERIES: dict[str, Query] = {
     "check_contracts": quality.check_contracts,
     "quarantine_events": quality.quarantine_events,
     "ingest_events": quality.ingest_events,
+    "user_report": reporting.user_report,
+    "reports_for_all_users": reporting.reports_for_all_users,
+    "export_report_csv": reporting.export_report_csv,
+    "export_report_json": reporting.export_report_json,
+    "validate_report_requests": reporting.validate_report_requests,
+    "report_truncation_audit": reporting.report_truncation_audit,
+    "report_csv_batch": reporting.report_csv_batch,
+    "report_json_batch": reporting.report_json_batch,
+    "request_volume_daily": reporting.request_volume_daily,
 }
 
 
