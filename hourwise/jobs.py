@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourwise.plans import analytics, crm, mart, quality, reporting
+from hourwise.plans import analytics, crm, mart, operations, quality, reporting
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -59,6 +59,16 @@ QUERIES: dict[str, Query] = {
     "report_csv_batch": reporting.report_csv_batch,
     "report_json_batch": reporting.report_json_batch,
     "request_volume_daily": reporting.request_volume_daily,
+    "run_interval_check": operations.run_interval_check,
+    "window_status": operations.window_status,
+    "missed_windows": operations.missed_windows,
+    "stale_windows": operations.stale_windows,
+    "rebuild_plan": operations.rebuild_plan,
+    "late_arrivals_hourly": operations.late_arrivals_hourly,
+    "arrival_lag_quantiles": operations.arrival_lag_quantiles,
+    "hours_touched_by_arrivals": operations.hours_touched_by_arrivals,
+    "mart_as_built": operations.mart_as_built,
+    "mart_drift": operations.mart_drift,
 }
 
 
