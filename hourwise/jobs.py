@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from hourwise.plans import analytics, crm, mart, operations, quality, reporting
+from hourwise.streaming import feeds, refresh
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -69,6 +70,12 @@ QUERIES: dict[str, Query] = {
     "hours_touched_by_arrivals": operations.hours_touched_by_arrivals,
     "mart_as_built": operations.mart_as_built,
     "mart_drift": operations.mart_drift,
+    "expand_series": crm.expand_series,
+    "incremental_refresh": refresh.incremental_refresh,
+    "ingest_events_stream": feeds.ingest_events_stream,
+    "late_event_feed": feeds.late_event_feed,
+    "battery_low_alerts": feeds.battery_low_alerts,
+    "fleet_hourly_stream": feeds.fleet_hourly_stream,
 }
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.time import to_second
 from hourwise.operators.crm import CRM_COLUMNS, rejected_batches, snapshot_diff, upsert, with_defaults
+from hourwise.operators import series
 from hourwise.operators.dedup import latest_per_key
 from hourwise.settings import KEYS, new_output_dir
 from hourwise.sources.readers import Sources
@@ -92,3 +93,10 @@ def crm_upsert(spark: SparkSession, source_root: str) -> DataFrame:
     upsert(src.crm_users(), changes).write.mode("errorifexists").parquet(f"{out}/crm_users")
     return spark.read.parquet(f"{out}/crm_users").select(*CRM_COLUMNS)
 
+
+
+def expand_series(
+    spark: SparkSession, source_root: str, n: int = 120, anchor: str = "2025-05-01 00:00:00"
+) -> DataFrame:
+    """A deterministic demo feed for every CRM device, one reading per minute."""
+    return series.expand_series(Sources(spark, source_root).crm_users(), n, anchor)

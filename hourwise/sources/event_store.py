@@ -8,7 +8,6 @@ stream batch that is replayed after a failure, changes nothing.
 from __future__ import annotations
 
 import hashlib
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from hourwise.functions.time import month_key
 from hourwise.operators.dedup import canonical_events
 from hourwise.sources.schemas import TELEMETRY_EVENTS, ddl
+from hourwise.sources.tables import insert_rows
 
 EVENT_COLUMNS = TELEMETRY_EVENTS.fieldNames()
 
@@ -59,7 +59,7 @@ class EventStore:
         first = canonical_events(delivered.select(*EVENT_COLUMNS)).withColumn(
             "event_month", month_key("event_ts")
         )
-        stored = self.spark.table(self.table).select("event_month", "event_id")
+        stored = delivered.sparkSession.table(self.table).select("event_month", "event_id")
         months = first.select("event_month").distinct()
         stored = stored.join(months, "event_month", "left_semi")
         return first.join(stored, ["event_month", "event_id"], "left_anti")
@@ -72,9 +72,7 @@ class EventStore:
         through one task.
         """
         rows = self.new_events(delivered).sortWithinPartitions("event_month", "event_ts")
-        view = f"hourwise_events_{uuid.uuid4().hex}"
-        rows.select(*EVENT_COLUMNS, "event_month").createOrReplaceTempView(view)
-        try:
-            self.spark.sql(f"INSERT INTO TABLE {self.table} SELECT * FROM {view}")
-        finally:
-            self.spark.catalog.dropTempView(view)
+        insert_rows(
+            rows.select(*EVENT_COLUMNS, "event_month"),
+            f"INSERT INTO TABLE {self.table} SELECT * FROM {{rows}}",
+        )

@@ -54,6 +54,26 @@ def session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
+def insert_rows(rows: DataFrame, statement: str, dynamic: bool = False) -> None:
+    """Run ``statement`` with ``{rows}`` standing for the rows to insert.
+
+    The rows are exposed as a temporary view of their own session (inside
+    a stream's batch function that is the stream's session), and dynamic
+    partition overwrite is switched on for the statement when asked.
+    """
+    session = rows.sparkSession
+    view = f"hourwise_rows_{uuid.uuid4().hex}"
+    rows.createOrReplaceTempView(view)
+    try:
+        if dynamic:
+            with session_conf(session, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+                session.sql(statement.format(rows=view))
+        else:
+            session.sql(statement.format(rows=view))
+    finally:
+        session.catalog.dropTempView(view)
+
+
 def window_partition(start: dt.datetime) -> tuple[int, int]:
     """``(period_month, period_hour)`` of a window starting at ``start``."""
     return start.year * 100 + start.month, int(start.strftime("%Y%m%d%H"))
@@ -154,11 +174,6 @@ class Warehouse:
             hour_key("period_start").alias("period_hour"),
         )
 
-    def _view(self, df: DataFrame) -> str:
-        view = f"hourwise_rows_{uuid.uuid4().hex}"
-        df.createOrReplaceTempView(view)
-        return view
-
     def replace_window(self, table: str, rows: DataFrame, start: dt.datetime) -> None:
         """Replace one window's partition with ``rows``; empty rows clear it.
 
@@ -169,15 +184,13 @@ class Warehouse:
         schema, _ = _LAYOUT[table]
         month, hour = window_partition(start)
         ordered = rows.select(*schema.fieldNames()).repartition(1).sortWithinPartitions(*KEYS)
-        view = self._view(ordered)
-        try:
-            self.spark.sql(
-                f"INSERT OVERWRITE TABLE {self.name(table)} "
-                f"PARTITION (period_month={month}, period_hour={hour}) "
-                f"SELECT {', '.join(f'`{c}`' for c in schema.fieldNames())} FROM {view}"
-            )
-        finally:
-            self.spark.catalog.dropTempView(view)
+        columns = ", ".join(f"`{c}`" for c in schema.fieldNames())
+        insert_rows(
+            ordered,
+            f"INSERT OVERWRITE TABLE {self.name(table)} "
+            f"PARTITION (period_month={month}, period_hour={hour}) "
+            f"SELECT {columns} FROM {{rows}}",
+        )
 
     def overwrite_windows(self, table: str, rows: DataFrame, files_per_window: int = 1) -> None:
         """Replace every window present in ``rows``; other windows stay.
@@ -196,15 +209,12 @@ class Warehouse:
         staged = staged.repartition(*spread).sortWithinPartitions(
             "period_month", "period_hour", *KEYS
         )
-        view = self._view(staged)
-        try:
-            with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-                self.spark.sql(
-                    f"INSERT OVERWRITE TABLE {self.name(table)} "
-                    f"PARTITION (period_month, period_hour) SELECT * FROM {view}"
-                )
-        finally:
-            self.spark.catalog.dropTempView(view)
+        insert_rows(
+            staged,
+            f"INSERT OVERWRITE TABLE {self.name(table)} "
+            f"PARTITION (period_month, period_hour) SELECT * FROM {{rows}}",
+            dynamic=True,
+        )
 
     def replace_range(
         self, table: str, rows: DataFrame, start: dt.datetime, end: dt.datetime, scratch: str
@@ -240,13 +250,8 @@ class Warehouse:
 
     def append_load(self, rows: DataFrame) -> None:
         """Append one CRM extract to staging (columns in staging order)."""
-        view = self._view(rows.select(*CRM_STAGING.fieldNames()))
-        try:
-            with session_conf(self.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-                self.spark.sql(
-                    f"INSERT INTO TABLE {self.name(STAGING)} "
-                    f"SELECT {', '.join(c for c in CRM_STAGING.fieldNames() if c != 'load_seq')}, "
-                    f"load_seq FROM {view}"
-                )
-        finally:
-            self.spark.catalog.dropTempView(view)
+        columns = ", ".join(c for c in CRM_STAGING.fieldNames() if c != "load_seq")
+        insert_rows(
+            rows.select(*CRM_STAGING.fieldNames()),
+            f"INSERT INTO TABLE {self.name(STAGING)} SELECT {columns}, load_seq FROM {{rows}}",
+        )
