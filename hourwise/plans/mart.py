@@ -22,8 +22,9 @@ from hourwise.functions.text import empty_if_null
 from hourwise.functions.time import month_key, ntz, parse_ntz, to_second
 from hourwise.operators.dedup import canonical_events, crm_versions, latest_crm
 from hourwise.operators.enrich import enrich
-from hourwise.operators.rollup import in_window, rollup_periods, rollup_window
+from hourwise.operators.rollup import rollup_periods, rollup_window
 from hourwise.settings import BATTERY_LOW_THRESHOLD, new_output_dir
+from hourwise.sources.event_store import EventStore
 from hourwise.sources.readers import Sources
 from hourwise.sources.schemas import CRM_STAGING, MART_COLUMNS
 from hourwise.sources.tables import (
@@ -105,17 +106,18 @@ def import_crm_history(warehouse: Warehouse, snapshots: DataFrame) -> None:
 
 def stage_window(
     warehouse: Warehouse,
-    events: DataFrame,
+    store: EventStore,
     start: dt.datetime,
     battery_threshold: int = BATTERY_LOW_THRESHOLD,
 ) -> DataFrame:
     """Roll up ``[start, start + 1h)`` and replace that window of the rollup.
 
-    The time filter is applied before deduplication so it reaches the
-    Parquet scan; copies of an event share its ``event_ts``.
+    Events come from the event store, which holds each event once (its
+    first delivery), so the window is read with partition pruning and a
+    pushed-down time filter, and needs no deduplication of its own.
     """
     check_aligned(start)
-    rows = rollup_window(canonical_events(in_window(events, start, start + HOUR)), start, start + HOUR, battery_threshold)
+    rows = rollup_window(store.read_window(start, start + HOUR), start, start + HOUR, battery_threshold)
     warehouse.replace_window(ROLLUP_TABLE, rows, start)
     return warehouse.read_windows(ROLLUP_TABLE, start, start + HOUR)
 
@@ -129,7 +131,8 @@ def build_window(warehouse: Warehouse, start: dt.datetime) -> DataFrame:
 
 def run_window_on(
     warehouse: Warehouse,
-    src: Sources,
+    store: EventStore,
+    current_crm: DataFrame,
     start: dt.datetime,
     loaded_at: dt.datetime | None = None,
     battery_threshold: int = BATTERY_LOW_THRESHOLD,
@@ -140,14 +143,15 @@ def run_window_on(
     """
     check_aligned(start)
     warehouse.ensure_tables()
-    stage_crm(warehouse, src.crm_users(), loaded_at or start + HOUR)
-    stage_window(warehouse, src.events(), start, battery_threshold)
+    stage_crm(warehouse, current_crm, loaded_at or start + HOUR)
+    stage_window(warehouse, store, start, battery_threshold)
     return build_window(warehouse, start)
 
 
 def backfill_on(
     warehouse: Warehouse,
-    src: Sources,
+    store: EventStore,
+    current_crm: DataFrame,
     start: dt.datetime,
     end: dt.datetime,
     scratch: str,
@@ -161,8 +165,8 @@ def backfill_on(
     check_aligned(start)
     check_aligned(end)
     warehouse.ensure_tables()
-    stage_crm(warehouse, src.crm_users(), loaded_at or end)
-    rollup = rollup_periods(canonical_events(in_window(src.events(), start, end)), "hour", battery_threshold)
+    stage_crm(warehouse, current_crm, loaded_at or end)
+    rollup = rollup_periods(store.read_window(start, end), "hour", battery_threshold)
     warehouse.replace_range(ROLLUP_TABLE, rollup, start, end, f"{scratch}/rollup")
     staged = warehouse.read_windows(ROLLUP_TABLE, start, end)
     warehouse.replace_range(MART_TABLE, enrich(staged, staging_crm(warehouse)), start, end, f"{scratch}/mart")
@@ -199,6 +203,13 @@ def _warehouse_with_history(spark: SparkSession, src: Sources, job: str) -> Ware
     return warehouse
 
 
+def _loaded_store(warehouse: Warehouse, src: Sources) -> EventStore:
+    """The warehouse's event store, loaded with the delivered events."""
+    store = EventStore(warehouse.spark, warehouse.root).ensure()
+    store.load(src.events())
+    return store
+
+
 def run_window(
     spark: SparkSession, source_root: str, window_start: str = "2025-04-14 09:00:00"
 ) -> DataFrame:
@@ -207,7 +218,7 @@ def run_window(
     check_aligned(start)
     src = Sources(spark, source_root)
     warehouse = _warehouse_with_history(spark, src, "run_window")
-    return run_window_on(warehouse, src, start)
+    return run_window_on(warehouse, _loaded_store(warehouse, src), src.crm_users(), start)
 
 
 def backfill_hours(
@@ -222,7 +233,8 @@ def backfill_hours(
     check_aligned(end)
     src = Sources(spark, source_root)
     warehouse = _warehouse_with_history(spark, src, "backfill_hours")
-    return backfill_on(warehouse, src, start, end, f"{warehouse.root}/_scratch")
+    store = _loaded_store(warehouse, src)
+    return backfill_on(warehouse, store, src.crm_users(), start, end, f"{warehouse.root}/_scratch")
 
 
 def stage_crm_snapshot(
@@ -242,7 +254,7 @@ def stage_telemetry_window(
     start = parse_ntz(window_start)
     check_aligned(start)
     warehouse = Warehouse(spark, new_output_dir(spark, "stage_telemetry_window")).ensure_tables()
-    return stage_window(warehouse, Sources(spark, source_root).events(), start)
+    return stage_window(warehouse, _loaded_store(warehouse, Sources(spark, source_root)), start)
 
 
 def reenrich_mart(spark: SparkSession, source_root: str) -> DataFrame:

@@ -7,12 +7,13 @@ stream batch that is replayed after a failure, changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.functions.time import month_key
+from hourwise.functions.time import month_key, ntz
 from hourwise.operators.dedup import canonical_events
 from hourwise.sources.schemas import TELEMETRY_EVENTS, ddl
 from hourwise.sources.tables import insert_rows
@@ -50,6 +51,20 @@ class EventStore:
     def read(self) -> DataFrame:
         return self.spark.table(self.table).select(*EVENT_COLUMNS)
 
+    def read_window(self, start: dt.datetime, end: dt.datetime) -> DataFrame:
+        """Stored events with ``start <= event_ts < end``.
+
+        The month partitions of the range are pruned and the time filter is
+        pushed into the Parquet scan.
+        """
+        last = end - dt.timedelta(microseconds=1)
+        months = (F.col("event_month") >= start.year * 100 + start.month) & (
+            F.col("event_month") <= last.year * 100 + last.month
+        )
+        rows = self.spark.table(self.table).where(months)
+        rows = rows.where((F.col("event_ts") >= ntz(start)) & (F.col("event_ts") < ntz(end)))
+        return rows.select(*EVENT_COLUMNS)
+
     def new_events(self, delivered: DataFrame) -> DataFrame:
         """First deliveries of ``delivered`` whose event id is not stored yet.
 
