@@ -235,7 +235,7 @@ class Warehouse:
             (F.col("period_hour") >= low) & (F.col("period_hour") < high)
         )
         staged.write.mode("errorifexists").partitionBy("period_month", "period_hour").parquet(scratch)
-        fixed = self.spark.read.parquet(scratch)
+        fixed = self.spark.read.schema(staged.schema).parquet(scratch)
         filled = {
             int(part.split("=", 1)[1])
             for path in fixed.inputFiles()
