@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hourwise.sources.schemas import ddl
-from hourwise.sources.tables import insert_rows
+from hourwise.sources.tables import fresh_table, insert_rows
 
 
 class AppendTable:
@@ -56,7 +56,7 @@ class AppendTable:
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.table)
+        return fresh_table(self.spark, self.table)
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
         ordered = [c for c in self.columns if c not in self.partitions] + list(self.partitions)

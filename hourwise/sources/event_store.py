@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hourwise.functions.time import month_key, ntz
 from hourwise.operators.dedup import canonical_events
 from hourwise.sources.schemas import TELEMETRY_EVENTS, ddl
-from hourwise.sources.tables import insert_rows
+from hourwise.sources.tables import fresh_table, insert_rows
 
 EVENT_COLUMNS = TELEMETRY_EVENTS.fieldNames()
 
@@ -49,7 +49,12 @@ class EventStore:
         return self
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.table).select(*EVENT_COLUMNS)
+        """All stored events (without the partition column)."""
+        return fresh_table(self.spark, self.table).select(*EVENT_COLUMNS)
+
+    def read_partitioned(self, session: SparkSession | None = None) -> DataFrame:
+        """All stored events with ``event_month``, in the given session."""
+        return fresh_table(session or self.spark, self.table)
 
     def read_window(self, start: dt.datetime, end: dt.datetime) -> DataFrame:
         """Stored events with ``start <= event_ts < end``.
@@ -61,7 +66,7 @@ class EventStore:
         months = (F.col("event_month") >= start.year * 100 + start.month) & (
             F.col("event_month") <= last.year * 100 + last.month
         )
-        rows = self.spark.table(self.table).where(months)
+        rows = fresh_table(self.spark, self.table).where(months)
         rows = rows.where((F.col("event_ts") >= ntz(start)) & (F.col("event_ts") < ntz(end)))
         return rows.select(*EVENT_COLUMNS)
 
@@ -74,7 +79,7 @@ class EventStore:
         first = canonical_events(delivered.select(*EVENT_COLUMNS)).withColumn(
             "event_month", month_key("event_ts")
         )
-        stored = delivered.sparkSession.table(self.table).select("event_month", "event_id")
+        stored = fresh_table(delivered.sparkSession, self.table).select("event_month", "event_id")
         months = first.select("event_month").distinct()
         stored = stored.join(months, "event_month", "left_semi")
         return first.join(stored, ["event_month", "event_id"], "left_anti")

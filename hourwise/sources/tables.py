@@ -74,6 +74,16 @@ def insert_rows(rows: DataFrame, statement: str, dynamic: bool = False) -> None:
         session.catalog.dropTempView(view)
 
 
+def fresh_table(spark: SparkSession, qualified: str) -> DataFrame:
+    """Read a catalog table with its file listing refreshed.
+
+    Stream batches write through the stream's own session, so another
+    session may still hold the table's earlier file listing.
+    """
+    spark.catalog.refreshTable(qualified)
+    return spark.table(qualified)
+
+
 def window_partition(start: dt.datetime) -> tuple[int, int]:
     """``(period_month, period_hour)`` of a window starting at ``start``."""
     return start.year * 100 + start.month, int(start.strftime("%Y%m%d%H"))
@@ -141,13 +151,13 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         schema, _ = _LAYOUT[table]
-        return self.spark.table(self.name(table)).select(*schema.fieldNames())
+        return fresh_table(self.spark, self.name(table)).select(*schema.fieldNames())
 
     def read_windows(
         self, table: str, start: dt.datetime | None = None, end: dt.datetime | None = None
     ) -> DataFrame:
         """Rows of windows starting in ``[start, end)``, with partition pruning."""
-        df = self.spark.table(self.name(table))
+        df = fresh_table(self.spark, self.name(table))
         if start is not None:
             df = df.where(F.col("period_hour") >= window_partition(start)[1])
         if end is not None:
@@ -157,6 +167,7 @@ class Warehouse:
 
     def hours(self, table: str) -> list[int]:
         """``period_hour`` values of the table's partitions (catalog metadata)."""
+        self.spark.catalog.refreshTable(self.name(table))
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
         out = []
         for row in rows:
