@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.functions.text import empty_if_null
-from hourwise.functions.time import month_key, ntz, parse_ntz, to_second
+from hourwise.functions.time import hour_key, month_key, ntz, parse_ntz, to_second
 from hourwise.operators.dedup import canonical_events, crm_versions, latest_crm
 from hourwise.operators.enrich import enrich
 from hourwise.operators.rollup import rollup_periods, rollup_window
@@ -161,15 +161,21 @@ def backfill_on(
     """Rebuild every window of ``[start, end)`` in one job.
 
     Windows of the range without events are cleared; other windows stay.
+    The windows that have events are read from the event store's time
+    column alone (one value per hour of the range), so both tables are
+    written once, without a scratch copy.  ``scratch`` is kept for callers
+    that replace ranges from other inputs.
     """
     check_aligned(start)
     check_aligned(end)
     warehouse.ensure_tables()
     stage_crm(warehouse, current_crm, loaded_at or end)
-    rollup = rollup_periods(store.read_window(start, end), "hour", battery_threshold)
-    warehouse.replace_range(ROLLUP_TABLE, rollup, start, end, f"{scratch}/rollup")
+    events = store.read_window(start, end)
+    filled = {row[0] for row in events.select(hour_key("event_ts")).distinct().collect()}
+    rollup = rollup_periods(events, "hour", battery_threshold)
+    warehouse.replace_range(ROLLUP_TABLE, rollup, start, end, filled=filled)
     staged = warehouse.read_windows(ROLLUP_TABLE, start, end)
-    warehouse.replace_range(MART_TABLE, enrich(staged, staging_crm(warehouse)), start, end, f"{scratch}/mart")
+    warehouse.replace_range(MART_TABLE, enrich(staged, staging_crm(warehouse)), start, end, filled=filled)
     return warehouse.read_windows(MART_TABLE, start, end)
 
 

@@ -228,35 +228,46 @@ class Warehouse:
         )
 
     def replace_range(
-        self, table: str, rows: DataFrame, start: dt.datetime, end: dt.datetime, scratch: str
+        self,
+        table: str,
+        rows: DataFrame,
+        start: dt.datetime,
+        end: dt.datetime,
+        filled: set[int] | None = None,
+        scratch: str | None = None,
     ) -> None:
         """Replace every window of ``[start, end)`` with ``rows``.
 
         Windows of the range without new rows are cleared; windows outside
-        the range are left as they are.  ``rows`` is first written to
-        ``scratch`` (a fresh folder), which fixes the result once and tells
-        which windows it fills without computing it twice.
+        the range are left as they are.  ``filled`` names the windows
+        (``yyyyMMddHH``) that ``rows`` fills, when the caller knows them;
+        otherwise ``rows`` is first written to ``scratch`` (a fresh folder),
+        which fixes the result once and tells which windows it fills.
         """
         check_aligned(start)
         check_aligned(end)
         _, low = window_partition(start)
         _, high = window_partition(end)
         before = {h for h in self.hours(table) if low <= h < high}
-        staged = self._with_partitions(rows, table).where(
-            (F.col("period_hour") >= low) & (F.col("period_hour") < high)
-        )
-        staged.write.mode("errorifexists").partitionBy("period_month", "period_hour").parquet(scratch)
-        fixed = self.spark.read.schema(staged.schema).parquet(scratch)
-        filled = {
-            int(part.split("=", 1)[1])
-            for path in fixed.inputFiles()
-            for part in path.split("/")
-            if part.startswith("period_hour=")
-        }
         schema, _ = _LAYOUT[table]
-        self.overwrite_windows(table, fixed.select(*schema.fieldNames()))
+        if filled is None:
+            if scratch is None:
+                raise ValueError("give the filled windows or a scratch folder")
+            staged = self._with_partitions(rows, table).where(
+                (F.col("period_hour") >= low) & (F.col("period_hour") < high)
+            )
+            staged.write.mode("errorifexists").partitionBy("period_month", "period_hour").parquet(scratch)
+            fixed = self.spark.read.schema(staged.schema).parquet(scratch)
+            filled = {
+                int(part.split("=", 1)[1])
+                for path in fixed.inputFiles()
+                for part in path.split("/")
+                if part.startswith("period_hour=")
+            }
+            rows = fixed.select(*schema.fieldNames())
+        self.overwrite_windows(table, rows)
         empty = self.spark.createDataFrame([], schema)
-        for hour in sorted(before - filled):
+        for hour in sorted(before - set(filled)):
             self.replace_window(table, empty, dt.datetime.strptime(str(hour), "%Y%m%d%H"))
 
     def append_load(self, rows: DataFrame) -> None:
