@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourwise.plans import analytics, crm, mart, operations, quality, reporting
+from hourwise.plans import analytics, crm, mart, operations, quality, reporting, scans
 from hourwise.streaming import feeds, refresh
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -76,6 +76,20 @@ QUERIES: dict[str, Query] = {
     "late_event_feed": feeds.late_event_feed,
     "battery_low_alerts": feeds.battery_low_alerts,
     "fleet_hourly_stream": feeds.fleet_hourly_stream,
+    "crm_snapshot_scan": scans.crm_snapshot_scan,
+    "telemetry_window_scan": scans.telemetry_window_scan,
+    "mart_scan": scans.mart_scan,
+    "append_snapshot": mart.stage_crm_snapshot,
+    "write_clustered": mart.hourly_mart,
+    "delete_window": scans.delete_window,
+    "replace_window": mart.run_window,
+    "export_csv": reporting.export_report_csv,
+    "export_json": reporting.export_report_json,
+    "hourly_rollup": scans.hourly_rollup,
+    "latest_per_key": scans.latest_per_key,
+    "enrich_left_join": scans.enrich_left_join,
+    "newest_first_limit": reporting.user_report,
+    "union_all_feeds": crm.expand_series,
 }
 
 

@@ -11,9 +11,19 @@ from importlib import resources
 
 _PACKAGES = ("hourwise.plans", "hourwise.streaming")
 
+# Queries that run the same function as another query share its SQL.
+SAME_AS = {
+    "append_snapshot": "stage_crm_snapshot",
+    "write_clustered": "hourly_mart",
+    "replace_window": "run_window",
+    "newest_first_limit": "user_report",
+    "union_all_feeds": "expand_series",
+}
+
 
 def reference_sql(name: str) -> str | None:
     """The SQL of query ``name``, or None when it has no reference SQL."""
+    name = SAME_AS.get(name, name)
     for package in _PACKAGES:
         path = resources.files(package).joinpath(f"{name}.sql")
         if path.is_file():
@@ -27,4 +37,5 @@ def reference_sql_names() -> list[str]:
         for entry in resources.files(package).iterdir():
             if entry.name.endswith(".sql"):
                 names.append(entry.name[: -len(".sql")])
+    names.extend(alias for alias, target in SAME_AS.items() if target in names)
     return sorted(names)
