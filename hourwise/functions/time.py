@@ -63,6 +63,12 @@ def month_key(c: Column | str) -> Column:
     return (F.year(c) * 100 + F.month(c)).cast("int")
 
 
+def day_key(c: Column | str) -> Column:
+    """Integer ``yyyyMMdd`` of the timestamp."""
+    c = F.col(c) if isinstance(c, str) else c
+    return (F.year(c) * 10000 + F.month(c) * 100 + F.dayofmonth(c)).cast("int")
+
+
 def hour_key(c: Column | str) -> Column:
     """Integer ``yyyyMMddHH`` of the timestamp (the hourly partition value)."""
     c = F.col(c) if isinstance(c, str) else c

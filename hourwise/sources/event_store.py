@@ -1,4 +1,4 @@
-"""The event store: delivered telemetry, one row per event, by event month.
+"""The event store: delivered telemetry, one row per event, by event month and day.
 
 Loading is idempotent: a load keeps each event's first delivery and adds
 only events whose id is not stored yet, so reloading the same input, or a
@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourwise.functions.time import month_key, ntz
+from hourwise.functions.time import day_key, month_key, ntz
 from hourwise.operators.dedup import canonical_events
 from hourwise.sources.schemas import TELEMETRY_EVENTS, ddl
 from hourwise.sources.tables import fresh_table, insert_rows
@@ -22,7 +22,12 @@ EVENT_COLUMNS = TELEMETRY_EVENTS.fieldNames()
 
 
 class EventStore:
-    """A Parquet table of events partitioned by ``event_month`` (``yyyyMM``)."""
+    """A Parquet table of events partitioned by ``event_month`` (``yyyyMM``)
+    and, below it, ``event_day`` (``yyyyMMdd``).
+
+    The day level keeps the duplicate check of a load and the reads of a
+    window to the days they touch, however long the store's history is.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name: str = "telemetry_events"):
         self.spark = spark
@@ -38,8 +43,9 @@ class EventStore:
         )
         if not self.spark.catalog.tableExists(self.table.replace("`", "")):
             self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.table} ({ddl(TELEMETRY_EVENTS)}, event_month int) "
-                f"USING parquet PARTITIONED BY (event_month) LOCATION '{self.location}'"
+                f"CREATE TABLE IF NOT EXISTS {self.table} "
+                f"({ddl(TELEMETRY_EVENTS)}, event_month int, event_day int) "
+                f"USING parquet PARTITIONED BY (event_month, event_day) LOCATION '{self.location}'"
             )
             try:
                 self.spark.catalog.recoverPartitions(self.table.replace("`", ""))
@@ -53,7 +59,7 @@ class EventStore:
         return fresh_table(self.spark, self.table).select(*EVENT_COLUMNS)
 
     def read_partitioned(self, session: SparkSession | None = None) -> DataFrame:
-        """All stored events with ``event_month``, in the given session."""
+        """All stored events with their partition columns, in the given session."""
         return fresh_table(session or self.spark, self.table)
 
     def read_window(self, start: dt.datetime, end: dt.datetime) -> DataFrame:
@@ -66,7 +72,10 @@ class EventStore:
         months = (F.col("event_month") >= start.year * 100 + start.month) & (
             F.col("event_month") <= last.year * 100 + last.month
         )
-        rows = fresh_table(self.spark, self.table).where(months)
+        days = (F.col("event_day") >= int(start.strftime("%Y%m%d"))) & (
+            F.col("event_day") <= int(last.strftime("%Y%m%d"))
+        )
+        rows = fresh_table(self.spark, self.table).where(months & days)
         rows = rows.where((F.col("event_ts") >= ntz(start)) & (F.col("event_ts") < ntz(end)))
         return rows.select(*EVENT_COLUMNS)
 
@@ -74,15 +83,16 @@ class EventStore:
         """First deliveries of ``delivered`` whose event id is not stored yet.
 
         Copies share ``event_ts``, so the stored ids are looked up only in
-        the months the input touches (a join on the partition column).
+        the days the input touches: the join on the partition columns lets
+        Spark prune the other days at run time.
         """
-        first = canonical_events(delivered.select(*EVENT_COLUMNS)).withColumn(
-            "event_month", month_key("event_ts")
+        first = canonical_events(delivered.select(*EVENT_COLUMNS)).select(
+            *EVENT_COLUMNS, month_key("event_ts").alias("event_month"), day_key("event_ts").alias("event_day")
         )
-        stored = fresh_table(delivered.sparkSession, self.table).select("event_month", "event_id")
-        months = first.select("event_month").distinct()
-        stored = stored.join(months, "event_month", "left_semi")
-        return first.join(stored, ["event_month", "event_id"], "left_anti")
+        stored = fresh_table(delivered.sparkSession, self.table).select("event_month", "event_day", "event_id")
+        days = first.select("event_month", "event_day").distinct()
+        stored = stored.join(days, ["event_month", "event_day"], "left_semi")
+        return first.join(stored, ["event_month", "event_day", "event_id"], "left_anti")
 
     def load(self, delivered: DataFrame) -> None:
         """Append the new events of ``delivered``, sorted by month and time.
@@ -91,8 +101,8 @@ class EventStore:
         so every task writes a share of each month; no month is funnelled
         through one task.
         """
-        rows = self.new_events(delivered).sortWithinPartitions("event_month", "event_ts")
+        rows = self.new_events(delivered).sortWithinPartitions("event_month", "event_day", "event_ts")
         insert_rows(
-            rows.select(*EVENT_COLUMNS, "event_month"),
+            rows.select(*EVENT_COLUMNS, "event_month", "event_day"),
             f"INSERT INTO TABLE {self.table} SELECT * FROM {{rows}}",
         )
