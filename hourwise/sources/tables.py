@@ -203,22 +203,19 @@ class Warehouse:
             f"SELECT {columns} FROM {{rows}}",
         )
 
-    def overwrite_windows(self, table: str, rows: DataFrame, files_per_window: int = 1) -> None:
+    def overwrite_windows(self, table: str, rows: DataFrame) -> None:
         """Replace every window present in ``rows``; other windows stay.
 
-        Rows are hash-partitioned by window (and by ``files_per_window``
-        device buckets), so each hourly partition is written as that many
-        files instead of one small file per task, and sorted by user and
-        device inside each file so report reads can skip row groups.  Raise
-        ``files_per_window`` when one hour of the fleet is larger than a
-        comfortable file.
+        Rows are rebalanced by window: adaptive execution merges small hours
+        into one task and splits an hour too large for one task, so each
+        hourly partition is written as few, evenly sized files.  Inside each
+        file rows are sorted by user and device so report reads can skip
+        row groups.
         """
-        staged = self._with_partitions(rows, table)
-        spread = [F.col("period_month"), F.col("period_hour")]
-        if files_per_window > 1:
-            spread.append(F.pmod(F.hash(*KEYS), F.lit(files_per_window)))
-        staged = staged.repartition(*spread).sortWithinPartitions(
-            "period_month", "period_hour", *KEYS
+        staged = (
+            self._with_partitions(rows, table)
+            .hint("rebalance", "period_month", "period_hour")
+            .sortWithinPartitions("period_month", "period_hour", *KEYS)
         )
         insert_rows(
             staged,
