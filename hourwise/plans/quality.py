@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hourwise.operators.quality import contract_violations, quarantine_reasons
 from hourwise.settings import new_output_dir

@@ -194,7 +194,7 @@ class Warehouse:
         check_aligned(start)
         schema, _ = _LAYOUT[table]
         month, hour = window_partition(start)
-        ordered = rows.select(*schema.fieldNames()).repartition(1).sortWithinPartitions(*KEYS)
+        ordered = rows.select(*schema.fieldNames()).hint("rebalance").sortWithinPartitions(*KEYS)
         columns = ", ".join(f"`{c}`" for c in schema.fieldNames())
         insert_rows(
             ordered,
