@@ -76,3 +76,8 @@ def test_report_on_stored_mart_pushes_user_and_prunes_hours(spark):
     assert "EqualTo(user_id,u-000000007)" in plan
     assert "PartitionFilters: [isnotnull(period_hour" in plan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_report_ranking_is_cut_before_the_shuffle(spark):
+    plan = plan_of(QUERIES["reports_for_all_users"](spark, data_dir("sf0.001")))
+    assert "row_number(), 5000, Partial" in plan and "row_number(), 5000, Final" in plan
