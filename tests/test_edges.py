@@ -188,3 +188,17 @@ def test_csv_and_json_documents(spark, edge_root):
     assert empty == {"user_id": "nobody", "items": []}
     header_only = reporting.export_report_csv(spark, edge_root, "nobody").collect()
     assert [r.line_no for r in header_only] == [1]
+
+
+def test_recreated_tables_keep_their_data(spark, edge_root):
+    src = Sources(spark, edge_root)
+    root = new_output_dir(spark, "test-ensure")
+    warehouse = Warehouse(spark, root).ensure_tables()
+    mart.import_crm_history(warehouse, src.crm_snapshots())
+    warehouse.overwrite_windows(MART_TABLE, mart.mart_from_sources(src))
+    staged, built = warehouse.read(STAGING).count(), warehouse.read(MART_TABLE).count()
+    for table in (STAGING, MART_TABLE):
+        spark.sql(f"DROP TABLE {warehouse.name(table)}")
+    again = Warehouse(spark, root).ensure_tables()
+    assert again.read(STAGING).count() == staged == len(EDGE_SNAPSHOTS)
+    assert again.read(MART_TABLE).count() == built == 5
