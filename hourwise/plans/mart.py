@@ -23,7 +23,7 @@ from hourwise.functions.time import hour_key, month_key, ntz, parse_ntz, to_seco
 from hourwise.operators.dedup import canonical_events, crm_versions, latest_crm
 from hourwise.operators.enrich import enrich
 from hourwise.operators.rollup import rollup_periods, rollup_window
-from hourwise.settings import BATTERY_LOW_THRESHOLD, new_output_dir
+from hourwise.settings import BATTERY_LOW_THRESHOLD, KEYS, new_output_dir
 from hourwise.sources.event_store import EventStore
 from hourwise.sources.readers import Sources
 from hourwise.sources.schemas import CRM_STAGING, MART_COLUMNS
@@ -86,9 +86,17 @@ def staged_load(current: DataFrame, staging: DataFrame, loaded_at: dt.datetime)
     )
 
 
-def staging_crm(warehouse: Warehouse) -> DataFrame:
-    """Latest CRM record per device from the staging table alone."""
-    return latest_crm_of(warehouse.read(STAGING), None)
+def staging_crm(warehouse: Warehouse, devices: DataFrame | None = None) -> DataFrame:
+    """Latest CRM record per device from the staging table alone.
+
+    With ``devices`` (rows holding the key columns), only the versions of
+    those devices are ranked: an hourly job then sorts the staged versions
+    of the devices active in its window, not every version ever staged.
+    """
+    versions = warehouse.read(STAGING)
+    if devices is not None:
+        versions = versions.join(devices.select(*KEYS).distinct(), list(KEYS), "left_semi")
+    return latest_crm_of(versions, None)
 
 
 # -- jobs on a warehouse ----------------------------------------------------
@@ -125,7 +133,7 @@ def stage_window(
 def build_window(warehouse: Warehouse, start: dt.datetime) -> DataFrame:
     """Rebuild one mart window from the staged rollup and staged CRM."""
     rollup = warehouse.read_windows(ROLLUP_TABLE, start, start + HOUR)
-    warehouse.replace_window(MART_TABLE, enrich(rollup, staging_crm(warehouse)), start)
+    warehouse.replace_window(MART_TABLE, enrich(rollup, staging_crm(warehouse, rollup)), start)
     return warehouse.read_windows(MART_TABLE, start, start + HOUR)
 
 
@@ -175,7 +183,8 @@ def backfill_on(
     rollup = rollup_periods(events, "hour", battery_threshold)
     warehouse.replace_range(ROLLUP_TABLE, rollup, start, end, filled=filled)
     staged = warehouse.read_windows(ROLLUP_TABLE, start, end)
-    warehouse.replace_range(MART_TABLE, enrich(staged, staging_crm(warehouse)), start, end, filled=filled)
+    crm = staging_crm(warehouse, staged)
+    warehouse.replace_range(MART_TABLE, enrich(staged, crm), start, end, filled=filled)
     return warehouse.read_windows(MART_TABLE, start, end)
 
 
