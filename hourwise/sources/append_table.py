@@ -1,19 +1,17 @@
 """A Parquet table registered over a folder, created if absent, appended to.
 
-Used for stream sinks: appends are plain inserts, and ``replace_batch``
+Used for stream sinks: appends are plain inserts, and ``replace_partitions``
 overwrites only the partition of one stream batch, so a replayed batch
 replaces its own earlier output instead of adding to it.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from hourwise.sources.schemas import ddl
-from hourwise.sources.tables import fresh_table, insert_rows
+from hourwise.sources.tables import create_table, database_for, fresh_table, insert_rows
 
 
 class AppendTable:
@@ -27,11 +25,8 @@ class AppendTable:
     ):
         self.spark = spark
         self.root = root.rstrip("/")
-        digest = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:12]
-        self.database = f"hourwise_{digest}"
-        self.qualified = f"{self.database}.{name}"
-        self.table = f"`{self.database}`.`{name}`"
-        self.location = f"{self.root}/{name}"
+        self.name = name
+        self.table = f"`{database_for(self.root)}`.`{name}`"
         self.schema = schema
         self.partitions = partitions
 
@@ -40,19 +35,7 @@ class AppendTable:
         return self.schema.fieldNames()
 
     def ensure(self) -> AppendTable:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'"
-        )
-        if not self.spark.catalog.tableExists(self.qualified):
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.table} ({ddl(self.schema)}) USING parquet "
-                f"PARTITIONED BY ({', '.join(self.partitions)}) LOCATION '{self.location}'"
-            )
-            try:
-                self.spark.catalog.recoverPartitions(self.qualified)
-            except Exception as err:
-                if "does not exist" not in str(err):
-                    raise
+        create_table(self.spark, self.root, self.name, ddl(self.schema), self.partitions)
         return self
 
     def read(self) -> DataFrame:

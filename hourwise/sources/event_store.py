@@ -8,7 +8,6 @@ stream batch that is replayed after a failure, changes nothing.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from hourwise.functions.time import day_key, month_key, ntz
 from hourwise.operators.dedup import canonical_events
 from hourwise.sources.schemas import TELEMETRY_EVENTS, ddl
-from hourwise.sources.tables import fresh_table, insert_rows
+from hourwise.sources.tables import create_table, database_for, fresh_table, insert_rows
 
 EVENT_COLUMNS = TELEMETRY_EVENTS.fieldNames()
 
@@ -32,26 +31,13 @@ class EventStore:
     def __init__(self, spark: SparkSession, root: str, name: str = "telemetry_events"):
         self.spark = spark
         self.root = root.rstrip("/")
-        digest = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:12]
-        self.database = f"hourwise_{digest}"
-        self.table = f"`{self.database}`.`{name}`"
-        self.location = f"{self.root}/{name}"
+        self.name = name
+        self.table = f"`{database_for(self.root)}`.`{name}`"
 
     def ensure(self) -> EventStore:
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'"
-        )
-        if not self.spark.catalog.tableExists(self.table.replace("`", "")):
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.table} "
-                f"({ddl(TELEMETRY_EVENTS)}, event_month int, event_day int) "
-                f"USING parquet PARTITIONED BY (event_month, event_day) LOCATION '{self.location}'"
-            )
-            try:
-                self.spark.catalog.recoverPartitions(self.table.replace("`", ""))
-            except Exception as err:
-                if "does not exist" not in str(err):
-                    raise
+        """Create the store if absent; existing events are kept."""
+        columns = f"{ddl(TELEMETRY_EVENTS)}, event_month int, event_day int"
+        create_table(self.spark, self.root, self.name, columns, ("event_month", "event_day"))
         return self
 
     def read(self) -> DataFrame:

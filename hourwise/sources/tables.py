@@ -84,6 +84,35 @@ def fresh_table(spark: SparkSession, qualified: str) -> DataFrame:
     return spark.table(qualified)
 
 
+def database_for(root: str) -> str:
+    """The catalog database of the tables below ``root`` (one per root)."""
+    return "hourwise_" + hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def create_table(spark: SparkSession, root: str, name: str, columns: str, partitions: tuple[str, ...]) -> str:
+    """Create table ``name`` over ``root/name`` if absent; return its qualified name.
+
+    Existing files are kept: a table created over a folder that already
+    holds partitions reads them, because they are recovered from the
+    folder layout.  A folder that does not exist yet is an empty table.
+    """
+    root = root.rstrip("/")
+    database = database_for(root)
+    qualified = f"{database}.{name}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{root}/_catalog'")
+    if not spark.catalog.tableExists(qualified):
+        spark.sql(
+            f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({columns}) USING parquet "
+            f"PARTITIONED BY ({', '.join(partitions)}) LOCATION '{root}/{name}'"
+        )
+        try:
+            spark.catalog.recoverPartitions(qualified)
+        except Exception as err:
+            if "does not exist" not in str(err):
+                raise
+    return qualified
+
+
 def window_partition(start: dt.datetime) -> tuple[int, int]:
     """``(period_month, period_hour)`` of a window starting at ``start``."""
     return start.year * 100 + start.month, int(start.strftime("%Y%m%d%H"))
@@ -105,8 +134,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        digest = hashlib.sha1(self.root.encode("utf-8")).hexdigest()[:12]
-        self.database = f"hourwise_{digest}"
+        self.database = database_for(self.root)
 
     def name(self, table: str) -> str:
         return f"`{self.database}`.`{table}`"
@@ -115,38 +143,12 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def ensure_tables(self) -> Warehouse:
-        """Create the three tables if absent; existing data is kept.
-
-        A table re-created over existing files reads them again, because
-        its partitions are recovered from the folder layout.
-        """
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}/_catalog'"
-        )
+        """Create the three tables if absent; existing data is kept."""
         for table, (schema, partitions) in _LAYOUT.items():
-            qualified = f"{self.database}.{table}"
-            if self.spark.catalog.tableExists(qualified):
-                continue
-            columns = ddl(schema)
-            extra = "".join(
-                f", `{p}` int" for p in partitions if p not in schema.fieldNames()
-            )
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({columns}{extra}) "
-                f"USING parquet PARTITIONED BY ({', '.join(partitions)}) "
-                f"LOCATION '{self.location(table)}'"
-            )
-            self._recover(qualified)
+            extra = "".join(f", `{p}` int" for p in partitions if p not in schema.fieldNames())
+            create_table(self.spark, self.root, table, ddl(schema) + extra, partitions)
         return self
 
-    def _recover(self, qualified: str) -> None:
-        """Register partitions already present in the table's folder."""
-        try:
-            self.spark.catalog.recoverPartitions(qualified)
-        except Exception as err:
-            if "does not exist" not in str(err):
-                raise
-
     # -- reads -----------------------------------------------------------
 
     def read(self, table: str) -> DataFrame:
