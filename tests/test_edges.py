@@ -64,6 +64,8 @@ def test_run_window_is_repeatable_and_clears_empty_windows(spark, edge_root):
     store.load(src.events())
     for hour in ("2024-01-31 22:00:00", "2024-01-31 23:00:00", "2024-02-01 00:00:00"):
         mart.run_window_on(warehouse, store, src.crm_users(), ts(hour))
+    hourly = sorted(map(tuple, warehouse.read(MART_TABLE).collect()))
+    assert hourly == sorted(map(tuple, mart.mart_from_sources(src).collect()))
     first = sorted(map(tuple, mart.run_window_on(warehouse, store, src.crm_users(), WINDOW).collect()))
     again = sorted(map(tuple, mart.run_window_on(warehouse, store, src.crm_users(), WINDOW).collect()))
     assert first == again and len(first) == 3
