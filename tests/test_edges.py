@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import csv
+import glob
 import io
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -204,3 +206,15 @@ def test_recreated_tables_keep_their_data(spark, edge_root):
     again = Warehouse(spark, root).ensure_tables()
     assert again.read(STAGING).count() == staged == len(EDGE_SNAPSHOTS)
     assert again.read(MART_TABLE).count() == built == 5
+
+
+def test_written_csv_file_holds_the_document(spark, edge_root):
+    lines = reporting.export_report_csv(spark, edge_root, "a")
+    folder = os.path.dirname(os.path.dirname(lines.inputFiles()[0].replace("file:", "")))
+    parts = sorted(glob.glob(os.path.join(folder, "report.csv", "part-*")))
+    assert len(parts) == 1
+    with open(parts[0], "rb") as handle:
+        body = handle.read().decode("utf-8")
+    expected = [r.line for r in lines.orderBy("line_no").collect()]
+    assert body == "\r\n".join(expected) + "\r\n"
+    assert body.startswith("period_start,period_end,user_id")
