@@ -218,3 +218,25 @@ def test_written_csv_file_holds_the_document(spark, edge_root):
     expected = [r.line for r in lines.orderBy("line_no").collect()]
     assert body == "\r\n".join(expected) + "\r\n"
     assert body.startswith("period_start,period_end,user_id")
+
+
+def test_batch_document_tables_hold_whole_documents(spark):
+    # Report requests made up for the test: one CSV, one JSON, one for a caller without rows.
+    requests = [
+        (1, ts("2024-02-02 00:00:00"), "a", None, None, "csv"),
+        (2, ts("2024-02-02 00:00:00"), "a", ts("2024-01-31 23:00:00"), None, None),
+        (3, ts("2024-02-02 00:00:00"), "zz", None, None, "json"),
+    ]
+    root = write_sources(
+        spark,
+        {"telemetry_events": EDGE_EVENTS, "crm_snapshots": EDGE_SNAPSHOTS, "report_requests": requests},
+    )
+    lines = reporting.report_csv_batch(spark, root)
+    folder = os.path.dirname(os.path.dirname(lines.inputFiles()[0].replace("file:", "")))
+    documents = {r.request_id: r.document for r in spark.read.parquet(os.path.join(folder, "documents")).collect()}
+    expected = "\r\n".join(r.line for r in lines.orderBy("line_no").collect()) + "\r\n"
+    assert documents == {1: expected}
+    assert len(expected.split("\r\n")) == 4 + 2
+    json_docs = {r.request_id: json.loads(r.document) for r in reporting.report_json_batch(spark, root).collect()}
+    assert [i["period_start"] for i in json_docs[2]["items"]] == ["2024-02-01T00:00:00", "2024-01-31T23:00:00", "2024-01-31T23:00:00"]
+    assert json_docs[3] == {"user_id": "zz", "items": []}
