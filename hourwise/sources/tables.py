@@ -208,15 +208,22 @@ class Warehouse:
     def overwrite_windows(self, table: str, rows: DataFrame) -> None:
         """Replace every window present in ``rows``; other windows stay.
 
-        Rows are rebalanced by window: adaptive execution merges small hours
-        into one task and splits an hour too large for one task, so each
-        hourly partition is written as few, evenly sized files.  Inside each
-        file rows are sorted by user and device so report reads can skip
-        row groups.
+        Each hourly partition costs a file open and commit whatever its
+        size, so rows are hash-partitioned by window into at least as many
+        tasks as the cluster runs at once: small data is not merged into one
+        task that writes every hour in turn, and each hour is written by one
+        task as one file.  A mart hour holds one row per active device, so
+        hours are of similar size.  Inside each file rows are sorted by user
+        and device so report reads can skip row groups.
         """
+        session = rows.sparkSession
+        tasks = max(
+            session.sparkContext.defaultParallelism,
+            int(session.conf.get("spark.sql.shuffle.partitions", "200")),
+        )
         staged = (
             self._with_partitions(rows, table)
-            .hint("rebalance", "period_month", "period_hour")
+            .repartition(tasks, "period_month", "period_hour")
             .sortWithinPartitions("period_month", "period_hour", *KEYS)
         )
         insert_rows(
