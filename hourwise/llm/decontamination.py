@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.llm.words import U64, index_words, slabs
+from hourwise.llm.words import index_words, slabs
 
 TILE_WORDS = 5
 MIN_COVERED = 0.5

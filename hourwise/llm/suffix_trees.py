@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.llm.words import U64, gathered, index_words, slabs
+from hourwise.llm.words import U64, gathered, index_words, mix, slabs
 
 WINDOW_WORDS = 13
 PREFIX_BYTES = 24
 # Text of one group of suffixes, and of the documents that a task settles together.
-GROUP_BYTES = 24_000_000
-CHUNK_BYTES = 24_000_000
+GROUP_BYTES = 20_000_000
+CHUNK_BYTES = 14_000_000
 
 
 def _suffixes(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
@@ -94,30 +94,56 @@ def _unplanes(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view(np.int32).ravel()
 
 
-def _repeats(table: pa.Table) -> pa.Table:
-    """(id, words): windows of one group that start in a document with a lower id as well."""
-    ids, words, keys, known = [], [], [], []
+def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """(id, first word) of every window in the rows of ``table``."""
+    ids, words = [], []
     for row in range(table.num_rows):
-        part = {name: table.column(name)[row] for name in ("keys", "ids", "counts", "words")}
-        ids.append(np.repeat(part["ids"].values.to_numpy(), part["counts"].values.to_numpy()))
-        words.append(np.cumsum(_unplanes(part["words"].as_buffer()), dtype=np.int32))
-        if part["keys"].is_valid:
-            keys.append(np.frombuffer(part["keys"].as_buffer(), U64))
-        known.append(np.full(len(ids[-1]), not part["keys"].is_valid))
-    ids, words, known = map(np.concatenate, (ids, words, known))
-    if keys:
-        keys, open_ids = np.concatenate(keys), ids[~known]
-        order = np.argsort(keys)
-        ordered = keys[order]
-        runs = np.concatenate([[True], ordered[1:] != ordered[:-1]])
-        lowest = np.minimum.reduceat(open_ids[order], np.flatnonzero(runs))[np.cumsum(runs) - 1]
-        later = np.zeros(len(keys), bool)
-        later[order] = open_ids[order] > lowest
-        known[~known] = later
-    ids, words = ids[known], words[known]
+        own, counts = (table.column(name)[row].values.to_numpy() for name in ("ids", "counts"))
+        ids.append(np.repeat(own, counts))
+        words.append(np.cumsum(_unplanes(table.column("words")[row].as_buffer()), dtype=np.int32))
+    return np.concatenate(ids), np.concatenate(words)
+
+
+def _finder(groups: int):
+    """Windows of one group that start in a document with a lower id as well.
+
+    They are dealt out by document, in as many rows as there are groups.
+    """
+
+    def find(table: pa.Table) -> pa.Table:
+        ids, words = _unpacked(table)
+        known = table.column("keys").is_null().to_numpy()
+        known = np.repeat(known, [int(np.sum(x.values.to_numpy())) for x in table.column("counts")])
+        if not known.all():
+            keys = np.concatenate([np.frombuffer(x.as_buffer(), U64) for x in table.column("keys") if x.is_valid])
+            order = np.argsort(keys)
+            ordered, own = keys[order], ids[~known][order]
+            runs = np.concatenate([[True], ordered[1:] != ordered[:-1]])
+            later = np.zeros(len(keys), bool)
+            later[order] = own > np.minimum.reduceat(own, np.flatnonzero(runs))[np.cumsum(runs) - 1]
+            known[~known] = later
+        ids, words = ids[known], words[known]
+        place = (mix(ids.astype(U64)) % U64(groups)).astype(np.int32)
+        order = np.lexsort((ids, place))
+        place, ids, words = place[order], ids[order], words[order]
+        edges = np.flatnonzero(np.concatenate([[True], place[1:] != place[:-1], [True]])) if len(ids) else np.zeros(1, np.int64)
+        rows = []
+        for a, b in zip(edges[:-1], edges[1:]):
+            new = np.flatnonzero(np.concatenate([[True], ids[a:b][1:] != ids[a:b][:-1]]))
+            counts = np.diff(np.append(new, b - a)).astype(np.int32)
+            rows.append((place[a], ids[a:b][new], counts, _planes(np.diff(words[a:b], prepend=np.int32(0)))))
+        kinds = {"place": pa.int32(), "ids": pa.list_(pa.int64()), "counts": pa.list_(pa.int32()), "words": pa.binary()}
+        return pa.table({name: pa.array([row[k] for row in rows], kind) for k, (name, kind) in enumerate(kinds.items())})
+
+    return find
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """(id, words): all repeated windows of each document."""
+    ids, words = _unpacked(table)
     order = np.argsort(ids, kind="stable")
     ids, words = ids[order], words[order]
-    new = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if len(ids) else np.zeros(0, np.int64)
+    new = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
     return pa.table({"id": ids[new], "words": _lists(words, new)})
 
 
@@ -163,8 +189,8 @@ def without_repeated_passages(
     parts = texts.where("id is not null").mapInArrow(
         _splitter(window, groups), "part int, keys binary, ids array<long>, counts array<int>, words binary"
     )
-    found = parts.groupBy("part").applyInArrow(_repeats, "id long, words array<int>")
-    found = found.groupBy("id").agg(F.flatten(F.collect_list("words")).alias("words"))
+    found = parts.groupBy("part").applyInArrow(_finder(groups), "place int, ids array<long>, counts array<int>, words binary")
+    found = found.groupBy("place").applyInArrow(_by_document, "id long, words array<int>")
     result = texts.join(found, "id", "left").select("id", "text", "words")
     result = result.mapInArrow(_remover(window), "id long, n_words long, n_removed long, kept_text string")
     return result.withColumnRenamed("id", id_col)
