@@ -32,7 +32,7 @@ CONTEXT_WEIGHT = 0.2
 # At most twice MAX_SHARE entries per filter, so 8 bits or more for each: 2 to 3 % false answers.
 BITS_PER_SHARE = 16
 PROBES = 4
-CHUNK_BYTES = 24_000_000
+CHUNK_BYTES = 12_000_000
 GROUP_BYTES = 24_000_000
 
 _END = mix(np.array([0x454E44], U64))
@@ -84,12 +84,11 @@ def _counter(parts: int):
                 singles.append(tokens), learnt.append(own), doubles.append(_bigrams(tokens, first)[own])
             keys, counts, known = _counted(np.concatenate(singles), np.concatenate(learnt).astype(np.int64))
             pairs, pair_counts = _counted(np.concatenate(doubles))
-            for bigram, keys, counts, known in ((False, keys, counts, known), (True, pairs, pair_counts, pair_counts)):
+            for bigram, keys, counts, known in ((False, keys, counts, known), (True, pairs, pair_counts, pair_counts[:0])):
                 for part, own in _by_part(keys, parts):
-                    yield pa.RecordBatch.from_pylist(
-                        [{"part": part, "bigram": bigram, "keys": keys[own].tobytes(), "counts": counts[own].astype("<u4").tobytes(), "learnt": b"" if bigram else known[own].astype("<u4").tobytes()}],
-                        pa.schema([("part", pa.int32()), ("bigram", pa.bool_()), ("keys", pa.binary()), ("counts", pa.binary()), ("learnt", pa.binary())]),
-                    )
+                    data = (keys[own], counts[own].astype("<u4"), known[own].astype("<u4") if len(known) else known)
+                    columns = [pa.array([part], pa.int32()), pa.array([bigram]), *(pa.array([x.tobytes()], pa.binary()) for x in data)]
+                    yield pa.RecordBatch.from_arrays(columns, ["part", "bigram", "keys", "counts", "learnt"])
 
     return count
 
@@ -198,9 +197,6 @@ class _Model:
         return np.log10(factor)
 
 
-_PARTIAL = "id long, n_tokens long, n_known long, base double, context double"
-
-
 def _scorer(model, parts: int):
     """Per task: each text's frequent words and context at once, its other words to their groups."""
 
@@ -221,8 +217,7 @@ def _scorer(model, parts: int):
                 sums.append((np.diff(first), add((count > 0).astype(np.int64)), add(base), add(held.context(tokens, first))))
                 rare.append((tokens[~often], (text[~often] + row).astype(np.int32)))
             columns = [np.concatenate(x) for x in zip(*sums)]
-            kinds = ("<i8", "<i8", "<f8", "<f8")
-            yield _block(int(ids[0]) % parts if len(ids) else 0, None, ids, training, [c.astype(k) for c, k in zip(columns, kinds)])
+            yield _block(int(ids[0]) % parts, None, ids, training, [c.astype(k) for c, k in zip(columns, _SUM_KINDS)])
             tokens, text = (np.concatenate(x) for x in zip(*rare))
             for part, own in _by_part(tokens, parts):
                 yield _block(part, tokens[own], ids[text[own]], training[text[own]], [])
@@ -246,27 +241,48 @@ def _block(part: int, keys: np.ndarray | None, ids: np.ndarray, training: np.nda
     )
 
 
-def _adder(table: pa.Table) -> pa.Table:
-    """Count the words of one group and add up what they give to each text."""
-    done = table.filter(pc.is_null(table.column("keys")))
-    out = []
-    for row in range(done.num_rows):
-        sums = [x.as_buffer() for x in done.column("sums")[row].values]
-        ids = np.frombuffer(done.column("ids")[row].as_buffer(), "<i8")
-        out.append((ids, *(np.frombuffer(x, k) for x, k in zip(sums, ("<i8", "<i8", "<f8", "<f8")))))
-    if done.num_rows < table.num_rows:
-        words = table.filter(pc.is_valid(table.column("keys")))
-        keys, runs = _joined(words.column("keys"), U64), _joined(words.column("runs"), "<u4")
-        ids = np.repeat(_joined(words.column("ids"), "<i8"), runs)
-        training = np.repeat(_joined(words.column("training"), bool), runs)
-        _, place = np.unique(keys, return_inverse=True)
-        count = np.bincount(place, weights=training)[place]
-        order = np.argsort(ids, kind="stable")
-        ids, count = ids[order], count[order]
-        new = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-        known, base = np.add.reduceat((count > 0).astype(np.int64), new), np.add.reduceat(np.log10(count + SMOOTHING), new)
-        out.append((ids[new], np.zeros(len(new), np.int64), known, base, np.zeros(len(new))))
-    return pa.table(dict(zip(("id", "n_tokens", "n_known", "base", "context"), map(np.concatenate, zip(*out)))))
+_SUM_KINDS = ("<i8", "<i8", "<f8", "<f8")  # tokens, known ones, base score, context
+
+
+def _summed(ids: np.ndarray, sums: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """Add up the rows of equal ids."""
+    order = np.argsort(ids, kind="stable")
+    ids = ids[order]
+    new = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
+    return ids[new], [np.add.reduceat(x[order], new) for x in sums]
+
+
+def _sums_of(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+    sums = [np.concatenate([np.frombuffer(x[k].as_buffer(), kind) for x in table.column("sums")]) for k, kind in enumerate(_SUM_KINDS)]
+    return _joined(table.column("ids"), "<i8"), sums
+
+
+def _adder(parts: int):
+    """Count the words of one group; deal what they give to each text out by text."""
+
+    def add(table: pa.Table) -> pa.Table:
+        done, words = (table.filter(check(table.column("keys"))) for check in (pc.is_null, pc.is_valid))
+        found = [_sums_of(done)] if done.num_rows else []
+        if words.num_rows:
+            keys, runs = _joined(words.column("keys"), U64), _joined(words.column("runs"), "<u4")
+            ids = np.repeat(_joined(words.column("ids"), "<i8"), runs)
+            training = np.repeat(_joined(words.column("training"), bool), runs)
+            _, place = np.unique(keys, return_inverse=True)
+            count = np.bincount(place, weights=training)[place]
+            none = np.zeros(len(ids), np.int64)
+            found.append(_summed(ids, [none, (count > 0).astype(np.int64), np.log10(count + SMOOTHING), none.astype(float)]))
+        ids = np.concatenate([ids for ids, _ in found])
+        sums = [np.concatenate(x) for x in zip(*(sums for _, sums in found))]
+        rows = [(part, ids[own].tobytes(), [x[own].tobytes() for x in sums]) for part, own in _by_part(mix(ids.astype(U64)), parts)]
+        kinds = {"place": pa.int32(), "ids": pa.binary(), "sums": pa.list_(pa.binary())}
+        return pa.table({name: pa.array([row[k] for row in rows], kind) for k, (name, kind) in enumerate(kinds.items())})
+
+    return add
+
+
+def _totals(table: pa.Table) -> pa.Table:
+    ids, sums = _summed(*_sums_of(table))
+    return pa.table(dict(zip(("id", "n_tokens", "n_known", "base", "context"), (ids, *sums))))
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -290,7 +306,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     tokens = texts.where("training").select("text").mapInArrow(words, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    parts = 1 << int(size // GROUP_BYTES).bit_length()
+    parts = 1 << int(size // GROUP_BYTES).bit_length()  # a power of two, so that it divides the filters
     shares = 1 << (max(1, min(tokens, MAX_SHARE)) - 1).bit_length()
     bits = max(8, shares * BITS_PER_SHARE // parts)
     least, frequent = tokens / MAX_SHARE, max(1.0, tokens / MAX_FREQUENT)
@@ -311,8 +327,8 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     levels = max(found.column("levels").to_pylist(), default=0)
     model = spark.sparkContext.broadcast(_Model(keys[order], learnt[order], *filters, levels, least, max(1, tokens)))
     blocks = texts.mapInArrow(_scorer(model, parts), "part int, keys binary, ids binary, runs binary, training binary, sums array<binary>")
-    sums = blocks.groupBy("part").applyInArrow(_adder, _PARTIAL).groupBy("id")
-    sums = sums.agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "context")))
+    added = blocks.groupBy("part").applyInArrow(_adder(parts), "place int, ids binary, sums array<binary>")
+    sums = added.groupBy("place").applyInArrow(_totals, "id long, n_tokens long, n_known long, base double, context double")
     # With nothing learnt all tokens are equally unlikely.
     base = F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(tokens + SMOOTHING * (distinct + 1))))
     return sums.select(
