@@ -31,9 +31,9 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 # What one process remembers; beyond this it starts afresh, with the same results.
-MAX_STATES = 200_000
+MAX_STATES = 400_000
 MAX_PAIRS = 1_000_000
-MAX_STRETCHES = 600_000
+MAX_STRETCHES = 200_000
 REMEMBERED_CHARS = 48
 
 
@@ -43,8 +43,8 @@ class _State:
     __slots__ = ("guesses", "moves", "rest")
 
     def __init__(self, guesses: tuple):
-        self.guesses, self.moves = guesses, {}
-        self.rest = next((held for held, _, since in guesses if not since), ())
+        self.guesses, self.moves = guesses, None
+        self.rest = guesses[-1][0]
 
 
 class Transducer:
@@ -71,9 +71,9 @@ class Transducer:
         self.start = self._state((((), -1, b""),))
 
     def _state(self, guesses: tuple) -> _State:
-        if guesses not in self.states:
-            self.states[guesses] = _State(guesses)
-        return self.states[guesses]
+        if (state := self.states.get(guesses)) is None:
+            state = self.states[guesses] = _State(guesses)
+        return state
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge, the last one, makes ``token``; None for single bytes."""
@@ -129,6 +129,8 @@ class Transducer:
         if cut := len(common):
             new = [(held[cut:], last, since) for held, last, since in new]
         move = self._state(tuple(new)), common
+        if state.moves is None:
+            state.moves = {}
         state.moves[byte] = move
         return move
 
@@ -138,8 +140,9 @@ class Transducer:
             self._forget()
         state, out = self.start, []
         for byte in piece:
-            state, tokens = state.moves.get(byte) or self._move(state, byte)
-            out += tokens
+            state, tokens = (state.moves and state.moves.get(byte)) or self._move(state, byte)
+            if tokens:
+                out += tokens
         return out + list(state.rest)
 
 
@@ -154,6 +157,7 @@ class Encoder:
         self.transducer = Transducer(ranks)
         self.pieces = regex.compile(SPLIT).findall
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
         ids: list[int] = []
@@ -164,10 +168,10 @@ class Encoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _stretch(self, stretch: str) -> bytes:
-        packed = self._encode(" " + stretch)
+        packed = self.older.get(stretch) or self._encode(" " + stretch)
         if len(stretch) <= REMEMBERED_CHARS:
-            if len(self.known) >= MAX_STRETCHES:
-                self.known.clear()
+            if len(self.known) >= MAX_STRETCHES:  # those not met again are forgotten next time
+                self.older, self.known = self.known, {}
             self.known[stretch] = packed
         return packed
 
@@ -207,6 +211,16 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines()) if token}
 
 
+@functools.lru_cache(maxsize=2)
+def token_table(rank_data: bytes) -> list[bytes]:
+    """The bytes of each token id."""
+    ranks = parse_ranks(rank_data)
+    table = [b""] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        table[rank] = token
+    return table
+
+
 @functools.lru_cache(maxsize=2)
 def encoder_of(rank_data: bytes) -> Encoder:
     """One encoder per process and vocabulary, so that tasks share what it has learnt."""
@@ -248,7 +262,7 @@ def decode(tokens: DataFrame, ids_col: str = "ids", text_col: str = "text", rank
     schema = tokens.select(*kept).withColumn(text_col, F.lit("")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = encoder_of(ranks.value).transducer.token.__getitem__
+        token_bytes = token_table(ranks.value).__getitem__
         at = kept.index(ids_col)
         for batch in batches:
             texts = [

@@ -26,7 +26,7 @@ class _LibraryEncoder(Encoder):
     """Remembers stretches like its parent, and leaves new ones to the tiktoken library."""
 
     def __init__(self, rank_data: bytes):
-        self.known = {}
+        self.known, self.older = {}, {}
         ranks = parse_ranks(rank_data)
         self.library = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
