@@ -12,6 +12,7 @@ import base64
 import codecs
 import functools
 import gc
+import marshal
 import os
 import re
 import struct
@@ -38,13 +39,15 @@ REMEMBERED_CHARS = 48
 
 
 class _State:
-    """Token sequences still possible: (tokens not yet emitted, last whole token, bytes since)."""
+    """Token sequences still possible: (tokens not yet emitted, last whole token, bytes since).
 
-    __slots__ = ("guesses", "moves", "rest")
+    They are needed only for moves that are new, and so are kept packed.
+    """
+
+    __slots__ = ("packed", "moves", "rest")
 
-    def __init__(self, guesses: tuple):
-        self.guesses, self.moves = guesses, None
-        self.rest = guesses[-1][0]
+    def __init__(self, packed: bytes, rest: tuple):
+        self.packed, self.moves, self.rest = packed, None, rest
 
 
 class Transducer:
@@ -66,14 +69,15 @@ class Transducer:
 
     def _forget(self) -> None:
         gc.unfreeze()
-        self.states: dict[tuple, _State] = {}
+        self.states: dict[bytes, _State] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
         self.start = self._state((((), -1, b""),))
 
     def _state(self, guesses: tuple) -> _State:
-        if (state := self.states.get(guesses)) is None:
-            state = self.states[guesses] = _State(guesses)
-        return state
+        packed = marshal.dumps(guesses, 2)  # version 2 gives equal values equal bytes
+        if packed not in self.states:
+            self.states[packed] = _State(packed, guesses[-1][0])
+        return self.states[packed]
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge, the last one, makes ``token``; None for single bytes."""
@@ -117,7 +121,7 @@ class Transducer:
     def _move(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
         new, whole = [], None  # the longest beginning first, so that equal states look alike
         sign, beginnings = bytes((byte,)), self.beginnings
-        for held, last, since in state.guesses:
+        for held, last, since in marshal.loads(state.packed):
             since += sign
             if since in beginnings:
                 new.append((held, last, since))
