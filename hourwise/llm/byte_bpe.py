@@ -231,18 +231,11 @@ def encoder_of(rank_data: bytes) -> Encoder:
     return Encoder(parse_ranks(rank_data))
 
 
-def encode(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rank_path: str | None = None
-) -> DataFrame:
-    """(id_col, n_tokens, ids) for every row of ``docs``; ids is the binary of 32-bit token ids.
-
-    Each match of the split pattern is encoded separately, without special tokens. Null texts are empty
-    and have no tokens. Ids of documents are passed on as they are, nulls and repeats included.
-    """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
+def _encoding(rank_data) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(id, text) to (id, n_tokens, ids)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(ranks.value)
+        encoder = encoder_of(rank_data.value)
         for batch in batches:
             for row, stop in slabs(batch.column(1)):
                 part = batch.slice(row, stop - row)
@@ -251,28 +244,50 @@ def encode(
                 counts = pa.array([len(x) // 4 for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), counts, pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"])
 
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, n_tokens long, ids binary").withColumnRenamed("id", id_col)
+    return run
 
 
-def decode(tokens: DataFrame, ids_col: str = "ids", text_col: str = "text", rank_path: str | None = None) -> DataFrame:
-    """``tokens`` with ``text_col`` added (or replaced): the text of the token ids in ``ids_col``.
-
-    Null ids give an empty text.
-    """
-    ranks = tokens.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
-    kept = [c for c in tokens.columns if c != text_col]
-    schema = tokens.select(*kept).withColumn(text_col, F.lit("")).schema
+def _decoding(rank_data, ids_col: str, text_col: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Add the text of ``ids_col`` as the last column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_bytes = token_table(ranks.value).__getitem__
-        at = kept.index(ids_col)
+        token_bytes = token_table(rank_data.value).__getitem__
         for batch in batches:
+            ids = batch.column(batch.schema.get_field_index(ids_col))
             texts = [
                 "".join(decoded((block[i : i + 65_536] for i in range(0, len(block), 65_536)), token_bytes))
-                for block in (np.frombuffer(x.as_buffer() or b"", "<u4") for x in batch.column(at))
+                for block in (np.frombuffer(x.as_buffer() or b"", "<u4") for x in ids)
             ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*kept, text_col])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, text_col])
+
+    return run
+
 
-    return tokens.select(*kept).mapInArrow(run, schema)
+def encode(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rank_path: str | None = None, with_text: bool = False
+) -> DataFrame:
+    """(id_col, n_tokens, ids) for every row of ``docs``; ids is the binary of 32-bit token ids.
+
+    Each match of the split pattern is encoded separately, without special tokens. Null texts are
+    empty and have no tokens. Ids of documents are passed on as they are, nulls and repeats included.
+    ``with_text`` adds the column text, decoded again from the ids in the same pass.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
+    encoding, decoding = _encoding(ranks), _decoding(ranks, "ids", "text")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, n_tokens long, ids binary"
+    if with_text:
+        found = texts.mapInArrow(lambda batches: decoding(encoding(batches)), f"{schema}, text string")
+    else:
+        found = texts.mapInArrow(encoding, schema)
+    return found.withColumnRenamed("id", id_col)
+
+
+def decode(tokens: DataFrame, ids_col: str = "ids", text_col: str = "text", rank_path: str | None = None) -> DataFrame:
+    """``tokens`` with ``text_col`` added (or replaced): the text of the token ids in ``ids_col``.
+
+    Null ids give an empty text.
+    """
+    ranks = tokens.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
+    kept = tokens.select(*(c for c in tokens.columns if c != text_col))
+    return kept.mapInArrow(_decoding(ranks, ids_col, text_col), kept.withColumn(text_col, F.lit("")).schema)

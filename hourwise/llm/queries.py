@@ -44,7 +44,7 @@ def find_personal_data(spark: SparkSession, source: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, source: str) -> DataFrame:
     """Token count and digests of every document's token ids and of the text decoded from them."""
-    tokens = byte_bpe.decode(byte_bpe.encode(_table(spark, source, "documents")))
+    tokens = byte_bpe.encode(_table(spark, source, "documents"), with_text=True)
     return tokens.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
 
 
