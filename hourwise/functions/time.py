@@ -70,11 +70,11 @@ def day_key(c: Column | str) -> Column:
 
 
 def hour_key(c: Column | str) -> Column:
-    """Integer ``yyyyMMddHH`` of the timestamp (the hourly partition value)."""
+    """``yyyyMMddHH`` of the timestamp, a long: years from 2148 on don't fit an integer."""
     c = F.col(c) if isinstance(c, str) else c
     return (
-        F.year(c) * 1000000 + F.month(c) * 10000 + F.dayofmonth(c) * 100 + F.hour(c)
-    ).cast("int")
+        F.year(c).cast("long") * 1000000 + F.month(c) * 10000 + F.dayofmonth(c) * 100 + F.hour(c)
+    ).cast("long")
 
 
 def is_whole_hour(c: Column | str) -> Column:

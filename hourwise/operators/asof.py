@@ -5,8 +5,9 @@ For a device and a load ``L``, the known record is the latest version
 among the device's versions staged in loads up to ``L``.  Rather than
 joining every fact row to every older version, each device's winner is
 carried forward over the small grid of loads, so facts find their record
-with an equality join on ``(device, load)``.  Loads are assumed to be
-staged in ``load_seq`` order, so "loaded by time t" is a prefix of loads.
+with an equality join on ``(device, load)``.  Loads are numbered by the time they
+were staged, so "loaded by time t" is a prefix of them even if a rerun staged
+a later ``load_seq`` earlier.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ ATTRIBUTES = ("client_name", "email", "country")
 
 
 def load_grid(snapshots: DataFrame) -> DataFrame:
-    """One row per staged load: ``load_seq`` and ``loaded_at``."""
-    return snapshots.groupBy("load_seq").agg(F.max("loaded_at").alias("loaded_at"))
+    """One row per staged load: ``load_seq``, ``loaded_at`` and its place in time."""
+    loads = snapshots.groupBy("load_seq").agg(F.max("loaded_at").alias("loaded_at"))
+    return loads.withColumn("load_order", F.row_number().over(Window.orderBy("loaded_at", "load_seq")))
 
 
 def load_as_of(facts: DataFrame, loads: DataFrame, time_col: str) -> DataFrame:
@@ -31,7 +33,7 @@ def load_as_of(facts: DataFrame, loads: DataFrame, time_col: str) -> DataFrame:
     ``loads`` has one row per load (weekly extracts), so the range
     condition is evaluated against a handful of rows per fact.
     """
-    picked = loads.select(F.col("load_seq").alias("_l"), F.col("loaded_at").alias("_at"))
+    picked = loads.select(F.col("load_order").alias("_l"), F.col("loaded_at").alias("_at"))
     times = facts.select(time_col).distinct()
     mapping = times.join(picked, F.col("_at") <= F.col(time_col), "left").groupBy(time_col).agg(
         F.max("_l").alias("as_of_load")
@@ -44,26 +46,27 @@ def records_by_load(snapshots: DataFrame, keys: tuple[str, ...] = KEYS) -> DataF
 
     Returns ``keys``, ``as_of_load`` and the CRM attributes.
     """
-    versions = snapshots.select(
+    grid = load_grid(snapshots).select("load_seq", "load_order")
+    versions = snapshots.join(grid, "load_seq").select(
         *keys,
-        "load_seq",
+        "load_order",
         F.struct(
             to_second("updated_at").alias("u"),
             F.col("load_seq").alias("l"),
             *[F.col(a).alias(a) for a in ATTRIBUTES],
         ).alias("_v"),
     )
-    by_load = Window.partitionBy(*keys).orderBy("load_seq")
+    by_load = Window.partitionBy(*keys).orderBy("load_order")
     running = versions.select(
         *keys,
-        "load_seq",
+        "load_order",
         F.max("_v").over(by_load.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_best"),
-        F.lead("load_seq").over(by_load).alias("_next"),
+        F.lead("load_order").over(by_load).alias("_next"),
     )
-    loads = snapshots.select(F.col("load_seq").alias("as_of_load")).distinct()
+    loads = grid.select(F.col("load_order").alias("as_of_load"))
     spread = running.join(
         loads,
-        (F.col("as_of_load") >= F.col("load_seq"))
+        (F.col("as_of_load") >= F.col("load_order"))
         & (F.col("_next").isNull() | (F.col("as_of_load") < F.col("_next"))),
     )
     return spread.select(*keys, "as_of_load", *[F.col(f"_best.{a}").alias(a) for a in ATTRIBUTES])

@@ -65,7 +65,7 @@ def orphan_devices(spark: SparkSession, source_root: str) -> DataFrame:
 def idle_devices(spark: SparkSession, source_root: str) -> DataFrame:
     """CRM devices that never sent an event."""
     src = Sources(spark, source_root)
-    active = src.events().select(*KEYS)
+    active = src.events().select(*KEYS).distinct()
     return src.crm_users().join(active, list(KEYS), "left_anti").select(
         *KEYS, "client_name", "updated_at"
     )

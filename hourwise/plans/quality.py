@@ -37,13 +37,7 @@ def quarantine_events(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def ingest_events(spark: SparkSession, source_root: str) -> DataFrame:
-    """Load the delivered events into a fresh event store and return it.
-
-    The load is run twice; the second finds every event stored already and
-    leaves the store unchanged.
-    """
+    """Load the delivered events into a fresh event store and return it."""
     store = EventStore(spark, new_output_dir(spark, "ingest_events")).ensure()
-    delivered = Sources(spark, source_root).events()
-    store.load(delivered)
-    store.load(delivered)
+    store.load(Sources(spark, source_root).events())
     return store.read()

@@ -36,7 +36,7 @@ class EventStore:
 
     def ensure(self) -> EventStore:
         """Create the store if absent; existing events are kept."""
-        columns = f"{ddl(TELEMETRY_EVENTS)}, event_month int, event_day int"
+        columns = f"{ddl(TELEMETRY_EVENTS)}, batch_id bigint, event_month int, event_day int"
         create_table(self.spark, self.root, self.name, columns, ("event_month", "event_day"))
         return self
 
@@ -80,15 +80,28 @@ class EventStore:
         stored = stored.join(days, ["event_month", "event_day"], "left_semi")
         return first.join(stored, ["event_month", "event_day", "event_id"], "left_anti")
 
-    def load(self, delivered: DataFrame) -> None:
+    def load(self, delivered: DataFrame, batch_id: int | None = None) -> None:
         """Append the new events of ``delivered``, sorted by month and time.
 
-        The rows keep the partitioning of the duplicate check (by event id),
-        so every task writes a share of each month; no month is funnelled
-        through one task.
+        Rows are dealt out by day before the write, so a task writes few
+        days; Spark splits a large day over several tasks and joins small
+        ones.  ``batch_id`` marks the rows with the stream batch that
+        brought them.
         """
-        rows = self.new_events(delivered).sortWithinPartitions("event_month", "event_day", "event_ts")
+        rows = self.new_events(delivered).hint("rebalance", F.col("event_month"), F.col("event_day"))
+        rows = rows.sortWithinPartitions("event_month", "event_day", "event_ts")
         insert_rows(
-            rows.select(*EVENT_COLUMNS, "event_month", "event_day"),
+            rows.select(*EVENT_COLUMNS, F.lit(batch_id).cast("long").alias("batch_id"), "event_month", "event_day"),
             f"INSERT INTO TABLE {self.table} SELECT * FROM {{rows}}",
         )
+
+    def load_batch(self, delivered: DataFrame, batch_id: int) -> DataFrame:
+        """Load a stream batch and return all the events that it brought.
+
+        They are read back by ``batch_id``, so a batch that is replayed after
+        it was stored in full or in part gives the same events again.
+        """
+        self.load(delivered, batch_id)
+        days = delivered.select(month_key("event_ts").alias("event_month"), day_key("event_ts").alias("event_day"))
+        stored = fresh_table(delivered.sparkSession, self.table).where(F.col("batch_id") == batch_id)
+        return stored.join(days.distinct(), ["event_month", "event_day"], "left_semi").select(*EVENT_COLUMNS)

@@ -145,7 +145,7 @@ class Warehouse:
     def ensure_tables(self) -> Warehouse:
         """Create the three tables if absent; existing data is kept."""
         for table, (schema, partitions) in _LAYOUT.items():
-            extra = "".join(f", `{p}` int" for p in partitions if p not in schema.fieldNames())
+            extra = "".join(f", `{p}` {'bigint' if p == 'period_hour' else 'int'}" for p in partitions if p not in schema.fieldNames())
             create_table(self.spark, self.root, table, ddl(schema) + extra, partitions)
         return self
 

@@ -3,8 +3,9 @@ low-battery alerts and fleet-wide hourly totals.
 
 Every feed keeps a delivery ledger (the event store): a batch's events are
 compared with it to find first deliveries, so copies delivered in later
-batches are never counted again.  Sinks are written so that replaying a
-batch after a failure leaves them as they were.
+batches are never counted again.  The ledger is written first, marked with
+the batch, and the sinks are derived from what it holds for that batch, so a
+replay after a failure anywhere in between gives the same totals.
 """
 
 from __future__ import annotations
@@ -98,15 +99,14 @@ def late_feed_stream(
 ):
     """Append each late event to ``feed`` exactly once.
 
-    The feed is written before the ledger; a replay after a failure in
-    between finds the feed rows and does not write them again.
+    The ledger is written first and tells what the batch brought; a replay
+    finds the feed rows that are there and writes the others.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        late = late_first_deliveries(store.new_events(batch))
+        late = late_first_deliveries(store.load_batch(batch, batch_id))
         written = feed.read().select("event_month", "event_id")
         feed.append(late.join(written, ["event_month", "event_id"], "left_anti"))
-        store.load(batch)
 
     return run_batches(stream, handle, checkpoint, available_now)
 
@@ -139,14 +139,13 @@ def low_battery_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        low = store.new_events(batch).where(F.col("battery_level") < F.lit(threshold))
+        low = store.load_batch(batch, batch_id).where(F.col("battery_level") < F.lit(threshold))
         per_day = low.groupBy(*KEYS, F.to_date("event_ts").alias("day")).agg(
             F.min("event_ts").alias("first_low_ts"),
             F.min("battery_level").alias("min_battery"),
             F.count(F.lit(1)).alias("low_events"),
         )
         deltas.replace_partitions(per_day.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        store.load(batch)
 
     return run_batches(stream, handle, checkpoint, available_now)
 
@@ -192,7 +191,7 @@ def fleet_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         hour = hour_start("event_ts")
-        accepted = store.new_events(batch).where(
+        accepted = store.load_batch(batch, batch_id).where(
             F.col("received_at") < F.timestamp_add("HOUR", F.lit(1 + lateness_hours), hour)
         )
         per_device = accepted.groupBy(hour.alias("period_start"), *KEYS).agg(
@@ -201,7 +200,6 @@ def fleet_stream(
             F.count_if(F.col("battery_level") < F.lit(threshold)).alias("low_battery"),
         )
         deltas.replace_partitions(per_device.withColumn("batch_id", F.lit(batch_id).cast("long")))
-        store.load(batch)
 
     return run_batches(stream, handle, checkpoint, available_now)
 

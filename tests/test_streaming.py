@@ -106,3 +106,23 @@ def test_replayed_batch_changes_nothing(spark):
     first = store.read().count()
     store.load(events)
     assert store.read().count() == first == events.select("event_id").distinct().count()
+
+
+def test_low_battery_totals_survive_a_crash_at_any_point(spark, tmp_path):
+    """A batch is replayed after the ledger was stored in part, and after all but the sink was."""
+    from hourwise.sources.append_table import AppendTable
+    from hourwise.sources.event_store import EventStore
+    from hourwise.streaming import feeds
+
+    events = [f"({i}L, timestamp_ntz'2025-04-01 10:{i:02d}:00', 'u', 'p', 'other', 1D, 1D, 5, timestamp_ntz'2025-04-01 10:59:00')" for i in range(10)]
+    names = "event_id, event_ts, user_id, prosthesis_id, event_type, signal_level, noise_level, battery_level, received_at"
+    batch = spark.sql(f"SELECT * FROM VALUES {', '.join(events)} AS t({names})")
+    for case, stored in (("part", batch.where("event_id < 6")), ("whole", batch)):
+        root = str(tmp_path / case)
+        store = EventStore(spark, root, "ledger").ensure()
+        deltas = AppendTable(spark, root, "deltas", feeds.LOW_BATTERY_DELTAS, ("batch_id",)).ensure()
+        store.load(stored, 0)  # the crash came after this
+        batch.write.parquet(f"{root}/landing")
+        stream = spark.readStream.schema(batch.schema).parquet(f"{root}/landing")
+        feeds.low_battery_stream(store, deltas, stream, f"{root}/checkpoint")
+        assert [r.low_events for r in feeds.low_battery_alerts_of(deltas.read()).collect()] == [10]
