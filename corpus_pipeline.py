@@ -47,7 +47,7 @@ def no_benchmarks(spark: SparkSession, docs: DataFrame, source: str) -> DataFram
 
 def token_ids(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """The token ids of every document that is left, as the binary of 32-bit integers."""
-    return byte_bpe.encode(docs)
+    return byte_bpe.encode(docs, release=True)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -231,7 +231,7 @@ def encoder_of(rank_data: bytes) -> Encoder:
     return Encoder(parse_ranks(rank_data))
 
 
-def _encoding(rank_data) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _encoding(rank_data, release: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(id, text) to (id, n_tokens, ids)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,6 +243,11 @@ def _encoding(rank_data) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                 gc.freeze()  # what the encoder remembers need not be searched for garbage
                 counts = pa.array([len(x) // 4 for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), counts, pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"])
+        if release:
+            del encoder
+            encoder_of.cache_clear()
+            gc.unfreeze()
+            gc.collect()
 
     return run
 
@@ -264,16 +269,23 @@ def _decoding(rank_data, ids_col: str, text_col: str) -> Callable[[Iterator[pa.R
 
 
 def encode(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rank_path: str | None = None, with_text: bool = False
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    rank_path: str | None = None,
+    with_text: bool = False,
+    release: bool = False,
 ) -> DataFrame:
     """(id_col, n_tokens, ids) for every row of ``docs``; ids is the binary of 32-bit token ids.
 
     Each match of the split pattern is encoded separately, without special tokens. Null texts are
     empty and have no tokens. Ids of documents are passed on as they are, nulls and repeats included.
     ``with_text`` adds the column text, decoded again from the ids in the same pass.
+    ``release`` frees the encoder's memory after each task, for applications whose workers do other
+    work as well; each task then learns its states anew.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
-    encoding, decoding = _encoding(ranks), _decoding(ranks, "ids", "text")
+    encoding, decoding = _encoding(ranks, release), _decoding(ranks, "ids", "text")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     schema = f"id {texts.schema['id'].dataType.simpleString()}, n_tokens long, ids binary"
     if with_text:
