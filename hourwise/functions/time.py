@@ -85,6 +85,23 @@ def is_whole_hour(c: Column | str) -> Column:
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     """``later - earlier`` in seconds as a double, microseconds as a fraction."""
-    later = F.col(later) if isinstance(later, str) else later
-    earlier = F.col(earlier) if isinstance(earlier, str) else earlier
-    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1_000_000.0)
+    return (wall_clock_micros(later) - wall_clock_micros(earlier)) / F.lit(1_000_000.0)
+
+
+def wall_clock_micros(c: Column | str) -> Column:
+    """Microseconds from 1970 to the wall-clock value, as if every day had 24 hours.
+
+    Spark's own difference functions read the value in the session time zone,
+    where a change to summer time would lengthen or shorten a delay.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    seconds = F.date_part(F.lit("SECOND"), c)
+    return F.unix_micros(
+        F.make_timestamp(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), seconds, F.lit("UTC"))
+    )
+
+
+def hour_number(c: Column | str) -> Column:
+    """Hours from 1970 to the timestamp's hour; consecutive hours differ by one."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long") * 24 + F.hour(c)

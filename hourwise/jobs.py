@@ -4,7 +4,14 @@ Every entry is a function of ``(spark, source_root)`` that reads the source
 tables below ``source_root`` and returns its result as a DataFrame; jobs
 that write tables put them below ``spark.checkpoint.dir``.
 
-    python -m hourwise.jobs hourly_mart /data/telemetry --out /data/out/mart
+    python -m hourwise hourly_mart /data/telemetry --out /data/out/mart
+
+With ``--warehouse`` a job works on a warehouse that is kept between runs:
+
+    python -m hourwise run_window /data/telemetry --warehouse /data/dwh --window "2025-04-14 09:00"
+    python -m hourwise backfill_hours /data/telemetry --warehouse /data/dwh --from 2025-04-01 --to 2025-04-14
+    python -m hourwise catch_up /data/telemetry --warehouse /data/dwh
+    python -m hourwise user_report /data/telemetry --warehouse /data/dwh --user u-1 --format csv --out /data/out/u-1
 """
 
 from __future__ import annotations
@@ -14,7 +21,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourwise.plans import analytics, crm, mart, operations, quality, reporting, scans
+from hourwise.plans import analytics, crm, mart, operations, quality, reporting, scans, warehouse_jobs
+from hourwise.settings import DEFAULT_REPORT_FORMAT, REPORT_FORMATS
+from hourwise.sources.readers import Sources
 from hourwise.streaming import feeds, refresh
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -36,11 +45,13 @@ QUERIES: dict[str, Query] = {
     "device_last_seen": analytics.device_last_seen,
     "low_battery_episodes": analytics.low_battery_episodes,
     "event_type_profile": analytics.event_type_profile,
+    "device_hourly_gaps": analytics.device_hourly_gaps,
     "user_device_counts": analytics.user_device_counts,
     "approx_distinct_devices_hourly": analytics.approx_distinct_devices_hourly,
     "signal_percentiles_daily": analytics.signal_percentiles_daily,
     "shared_device_ids": analytics.shared_device_ids,
     "compact_crm_staging": crm.compact_crm_staging,
+    "crm_latest_by_load": mart.crm_latest_by_load,
     "crm_snapshot_diff": crm.crm_snapshot_diff,
     "crm_deleted_devices": crm.crm_deleted_devices,
     "orphan_devices": crm.orphan_devices,
@@ -51,6 +62,8 @@ QUERIES: dict[str, Query] = {
     "check_contracts": quality.check_contracts,
     "quarantine_events": quality.quarantine_events,
     "ingest_events": quality.ingest_events,
+    "conform_events": quality.conform_events,
+    "seed_telemetry": quality.seed_telemetry,
     "user_report": reporting.user_report,
     "reports_for_all_users": reporting.reports_for_all_users,
     "export_report_csv": reporting.export_report_csv,
@@ -60,6 +73,7 @@ QUERIES: dict[str, Query] = {
     "report_csv_batch": reporting.report_csv_batch,
     "report_json_batch": reporting.report_json_batch,
     "request_volume_daily": reporting.request_volume_daily,
+    "report_requests_per_user_daily": reporting.report_requests_per_user_daily,
     "run_interval_check": operations.run_interval_check,
     "window_status": operations.window_status,
     "missed_windows": operations.missed_windows,
@@ -89,19 +103,58 @@ QUERIES: dict[str, Query] = {
     "latest_per_key": scans.latest_per_key,
     "enrich_left_join": scans.enrich_left_join,
     "newest_first_limit": reporting.user_report,
-    "union_all_feeds": crm.expand_series,
+    "union_all_feeds": quality.seed_telemetry,
+}
+
+
+# Jobs that --warehouse runs on a stored warehouse, and the options that each needs.
+WAREHOUSE_JOBS = {
+    "run_window": ("window",),
+    "backfill_hours": ("from_ts", "to_ts"),
+    "catch_up": (),
+    "user_report": ("user",),
 }
 
 
+def run_on_warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """The result of one warehouse job with the options of the command line."""
+    src = Sources(spark, args.source_root)
+    if args.query == "run_window":
+        return warehouse_jobs.run_windows(src, args.warehouse, args.window)
+    if args.query == "backfill_hours":
+        return warehouse_jobs.backfill(src, args.warehouse, args.from_ts, args.to_ts)
+    if args.query == "catch_up":
+        return warehouse_jobs.catch_up(src, args.warehouse)
+    return warehouse_jobs.stored_report(spark, args.warehouse, args.user, args.from_ts, args.to_ts, args.format)
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="hourwise", description=__doc__.splitlines()[0])
-    parser.add_argument("query", choices=sorted(QUERIES))
+    parser.add_argument("query", choices=sorted(QUERIES | WAREHOUSE_JOBS))
     parser.add_argument("source_root", help="folder holding <table>.parquet for each source table")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
+    parser.add_argument("--warehouse", help="folder of a warehouse that is kept between runs")
+    parser.add_argument("--window", action="append", help="start of an hour to run; may be repeated")
+    parser.add_argument("--from", dest="from_ts", help="start of the range or period")
+    parser.add_argument("--to", dest="to_ts", help="end of the range or period")
+    parser.add_argument("--user", help="owner of the report")
+    parser.add_argument("--format", choices=REPORT_FORMATS, default=DEFAULT_REPORT_FORMAT, help="format of the report")
     args = parser.parse_args(argv)
+    if args.warehouse is None:
+        if args.query not in QUERIES or args.window or args.from_ts or args.to_ts or args.user:
+            parser.error("this job or option needs --warehouse")
+    elif args.query not in WAREHOUSE_JOBS:
+        parser.error(f"--warehouse goes with {', '.join(WAREHOUSE_JOBS)}")
+    elif any(getattr(args, option) is None for option in WAREHOUSE_JOBS[args.query]):
+        parser.error(f"{args.query} needs {' and '.join('--' + o.removesuffix('_ts') for o in WAREHOUSE_JOBS[args.query])}")
     spark = SparkSession.builder.appName(f"hourwise-{args.query}").getOrCreate()
-    result = QUERIES[args.query](spark, args.source_root)
-    if args.out:
+    if args.warehouse is None:
+        result = QUERIES[args.query](spark, args.source_root)
+    else:
+        result = run_on_warehouse(spark, args)
+    if args.out and args.warehouse and args.query == "user_report":
+        reporting.write_report(result, args.user, args.format, args.out)
+    elif args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(50, truncate=False)

@@ -44,6 +44,16 @@ def canonical_events(events: DataFrame) -> DataFrame:
     return _first_per(events, ["event_id"], order)
 
 
+def deliveries_of(events: DataFrame, user_id: str) -> DataFrame:
+    """All copies of the events that name ``user_id`` in at least one copy.
+
+    Deduplicating these rows keeps the same copies of the user's events as
+    deduplicating the whole table, without sorting everyone else's.
+    """
+    ids = events.where(F.col("user_id") == F.lit(user_id)).select("event_id").distinct()
+    return events.join(ids, "event_id", "left_semi")
+
+
 def crm_versions(snapshots: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """All known CRM versions, with the current CRM as one load after the last.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +40,3 @@ def expand_series(devices: DataFrame, n: int = 120, anchor: str | dt.datetime =
         (F.lit(10) + i % 7).cast("double").alias("noise_level"),
         (F.lit(100) - i % 30).cast("int").alias("battery_level"),
     )
-
-
-def union_feeds(*feeds: DataFrame) -> DataFrame:
-    """Concatenate feeds by column name, keeping duplicates."""
-    return reduce(lambda a, b: a.unionByName(b), feeds)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hourwise.functions.measures import average_or_zero
 from hourwise.functions.time import hour_start, month_key
 from hourwise.operators.dedup import canonical_events, latest_per_key
-from hourwise.operators.episodes import consecutive_runs
+from hourwise.operators.episodes import consecutive_runs, hourly_gaps
 from hourwise.operators.rollup import rollup_periods
 from hourwise.plans.mart import latest_crm_of
 from hourwise.settings import BATTERY_LOW_THRESHOLD, CANONICAL_EVENT_TYPES, ERROR, KEYS, MOVEMENT
@@ -133,6 +133,17 @@ def low_battery_episodes(spark: SparkSession, source_root: str) -> DataFrame:
     )
 
 
+def device_hourly_gaps(spark: SparkSession, source_root: str) -> DataFrame:
+    """Hours without events inside each device's active span.
+
+    Hours in which the whole fleet was silent point to a delivery outage,
+    the others to an idle device.
+    """
+    events = canonical_events(Sources(spark, source_root).events())
+    active = events.where(F.col("event_ts").isNotNull()).select(*KEYS, hour_start("event_ts").alias("hour"))
+    return hourly_gaps(active.distinct(), list(KEYS))
+
+
 def event_type_profile(spark: SparkSession, source_root: str) -> DataFrame:
     """Every delivered ``event_type`` spelling with its row and event counts."""
     raw = Sources(spark, source_root).events()

@@ -19,15 +19,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.functions.text import empty_if_null
-from hourwise.functions.time import hour_key, month_key, ntz, parse_ntz, to_second
+from hourwise.functions.time import day_key, hour_key, hour_start, month_key, ntz, parse_ntz, to_second
 from hourwise.operators.dedup import canonical_events, crm_versions, latest_crm
 from hourwise.operators.enrich import enrich
 from hourwise.operators.rollup import rollup_periods, rollup_window
-from hourwise.settings import BATTERY_LOW_THRESHOLD, KEYS, new_output_dir
+from hourwise.settings import BATTERY_LOW_THRESHOLD, new_output_dir
 from hourwise.sources.event_store import EventStore
 from hourwise.sources.readers import Sources
 from hourwise.sources.schemas import CRM_STAGING, MART_COLUMNS
 from hourwise.sources.tables import (
+    LATEST,
     MART_TABLE,
     ROLLUP_TABLE,
     STAGING,
@@ -86,17 +87,35 @@ def staged_load(current: DataFrame, staging: DataFrame, loaded_at: dt.datetime)
     )
 
 
-def staging_crm(warehouse: Warehouse, devices: DataFrame | None = None) -> DataFrame:
-    """Latest CRM record per device from the staging table alone.
+def keep_latest_crm(warehouse: Warehouse) -> int | None:
+    """Bring the table of latest CRM versions up to the last staged load.
 
-    With ``devices`` (rows holding the key columns), only the versions of
-    those devices are ranked: an hourly job then sorts the staged versions
-    of the devices active in its window, not every version ever staged.
+    Only loads staged since the last call are read, and merged with the rows
+    kept after the load before them.  A call that was stopped is made good by
+    the next one.  Returns the last load, or None when nothing is staged.
     """
-    versions = warehouse.read(STAGING)
-    if devices is not None:
-        versions = versions.join(devices.select(*KEYS).distinct(), list(KEYS), "left_semi")
-    return latest_crm_of(versions, None)
+    newest = max(warehouse.partition_values(STAGING, "load_seq"), default=None)
+    kept = max(warehouse.partition_values(LATEST, "as_of_load"), default=None)
+    if newest is None or newest == kept:
+        return newest
+    versions = crm_versions(warehouse.read(STAGING))
+    if kept is not None:
+        before = warehouse.read(LATEST).where(F.col("as_of_load") == kept)
+        versions = versions.where(F.col("load_seq") > kept).unionByName(crm_versions(before))
+    warehouse.write_latest(
+        latest_crm(versions)
+        .withColumn("email", empty_if_null("email"))
+        .withColumn("country", empty_if_null("country"))
+        .withColumn("updated_at", to_second("updated_at"))
+        .withColumn("as_of_load", F.lit(newest).cast("long"))
+    )
+    return newest
+
+
+def staging_crm(warehouse: Warehouse) -> DataFrame:
+    """Latest CRM record per device over the staged loads, one row per device."""
+    last = keep_latest_crm(warehouse)
+    return warehouse.read(LATEST).where(F.col("as_of_load") == F.lit(last))
 
 
 # -- jobs on a warehouse ----------------------------------------------------
@@ -133,7 +152,7 @@ def stage_window(
 def build_window(warehouse: Warehouse, start: dt.datetime) -> DataFrame:
     """Rebuild one mart window from the staged rollup and staged CRM."""
     rollup = warehouse.read_windows(ROLLUP_TABLE, start, start + HOUR)
-    warehouse.replace_window(MART_TABLE, enrich(rollup, staging_crm(warehouse, rollup)), start)
+    warehouse.replace_window(MART_TABLE, enrich(rollup, staging_crm(warehouse)), start)
     return warehouse.read_windows(MART_TABLE, start, start + HOUR)
 
 
@@ -162,7 +181,6 @@ def backfill_on(
     current_crm: DataFrame,
     start: dt.datetime,
     end: dt.datetime,
-    scratch: str,
     loaded_at: dt.datetime | None = None,
     battery_threshold: int = BATTERY_LOW_THRESHOLD,
 ) -> DataFrame:
@@ -171,8 +189,7 @@ def backfill_on(
     Windows of the range without events are cleared; other windows stay.
     The windows that have events are read from the event store's time
     column alone (one value per hour of the range), so both tables are
-    written once, without a scratch copy.  ``scratch`` is kept for callers
-    that replace ranges from other inputs.
+    written once, without a scratch copy.
     """
     check_aligned(start)
     check_aligned(end)
@@ -183,11 +200,32 @@ def backfill_on(
     rollup = rollup_periods(events, "hour", battery_threshold)
     warehouse.replace_range(ROLLUP_TABLE, rollup, start, end, filled=filled)
     staged = warehouse.read_windows(ROLLUP_TABLE, start, end)
-    crm = staging_crm(warehouse, staged)
-    warehouse.replace_range(MART_TABLE, enrich(staged, crm), start, end, filled=filled)
+    warehouse.replace_range(MART_TABLE, enrich(staged, staging_crm(warehouse)), start, end, filled=filled)
     return warehouse.read_windows(MART_TABLE, start, end)
 
 
+def rebuild_hours(
+    warehouse: Warehouse,
+    store: EventStore,
+    hours: DataFrame,
+    battery_threshold: int = BATTERY_LOW_THRESHOLD,
+) -> None:
+    """Rebuild the mart hours listed in ``hours`` (``period_start``) from the stored events.
+
+    Only the days of those hours are read; all other hours keep their rows.
+    Rows are read in the session of ``hours``, which inside a stream's batch
+    function is the stream's own.
+    """
+    wanted = hours.select("period_start").distinct()
+    days = wanted.select(
+        month_key("period_start").alias("event_month"), day_key("period_start").alias("event_day")
+    ).distinct()
+    stored = store.read_partitioned(hours.sparkSession).join(days, ["event_month", "event_day"], "left_semi")
+    events = stored.withColumn("period_start", hour_start("event_ts")).join(wanted, "period_start", "left_semi")
+    rows = enrich(rollup_periods(events, "hour", battery_threshold), staging_crm(warehouse))
+    warehouse.overwrite_windows(MART_TABLE, rows)
+
+
 def reenrich(warehouse: Warehouse, crm: DataFrame, scratch: str) -> DataFrame:
     """Replace the CRM attributes of every stored mart row; keep measures.
 
@@ -249,7 +287,7 @@ def backfill_hours(
     src = Sources(spark, source_root)
     warehouse = _warehouse_with_history(spark, src, "backfill_hours")
     store = _loaded_store(warehouse, src)
-    return backfill_on(warehouse, store, src.crm_users(), start, end, f"{warehouse.root}/_scratch")
+    return backfill_on(warehouse, store, src.crm_users(), start, end)
 
 
 def stage_crm_snapshot(
@@ -309,3 +347,20 @@ def mart_month_summary(spark: SparkSession, source_root: str) -> DataFrame:
         F.sum("telemetry_events_count").cast("long").alias("events"),
         F.count_if(unmatched).alias("unmatched"),
     )
+
+
+def crm_latest_by_load(spark: SparkSession, source_root: str) -> DataFrame:
+    """The latest CRM version of every device after each load, kept load by load.
+
+    Each load is merged with the rows kept after the load before it, as the
+    hourly job does; earlier loads are not read again.
+    """
+    src = Sources(spark, source_root)
+    warehouse = Warehouse(spark, new_output_dir(spark, "crm_latest_by_load")).ensure_tables()
+    snapshots = src.crm_snapshots()
+    for row in snapshots.select("load_seq").distinct().orderBy("load_seq").collect():
+        import_crm_history(warehouse, snapshots.where(F.col("load_seq") == row.load_seq))
+        keep_latest_crm(warehouse)
+    stage_crm(warehouse, src.crm_users(), dt.datetime(2025, 5, 1, 0, 5))
+    keep_latest_crm(warehouse)
+    return warehouse.read(LATEST)

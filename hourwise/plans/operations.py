@@ -110,9 +110,12 @@ def stale_windows(spark: SparkSession, source_root: str) -> DataFrame:
 def rebuild_plan(
     spark: SparkSession, source_root: str, span_start: str = SPAN_START, span_end: str = SPAN_END
 ) -> DataFrame:
-    """Hours of the span that need a rebuild: never built, or late events since."""
-    start, end = parse_ntz(span_start), parse_ntz(span_end)
-    src = Sources(spark, source_root)
+    """Hours of the span that need a rebuild, to plan a catch-up."""
+    return hours_to_rebuild(Sources(spark, source_root), parse_ntz(span_start), parse_ntz(span_end))
+
+
+def hours_to_rebuild(src: Sources, start: dt.datetime, end: dt.datetime) -> DataFrame:
+    """Hours of ``[start, end)`` that were never built, or got events since their last build."""
     arrivals = _hourly_arrivals(src.events()).where(_in_span(start, end))
     per_hour = arrivals.groupBy("period_start").agg(F.max("arrived").alias("_last_arrival"))
     joined = per_hour.join(last_builds(src.etl_runs()), "period_start", "left")

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourwise.operators.quality import contract_violations, quarantine_reasons
+from hourwise.functions.time import ntz
+from hourwise.operators.dedup import canonical_events
+from hourwise.operators.quality import cleaned, contract_violations, quarantine_reasons
+from hourwise.operators.series import expand_series
 from hourwise.settings import new_output_dir
 from hourwise.sources.event_store import EventStore
 from hourwise.sources.readers import Sources
@@ -41,3 +44,21 @@ def ingest_events(spark: SparkSession, source_root: str) -> DataFrame:
     store = EventStore(spark, new_output_dir(spark, "ingest_events")).ensure()
     store.load(Sources(spark, source_root).events())
     return store.read()
+
+
+def conform_events(spark: SparkSession, source_root: str) -> DataFrame:
+    """Write a cleaned copy of the events beside the raw ones, one row per event, and return it."""
+    out = new_output_dir(spark, "conform_events")
+    cleaned(canonical_events(Sources(spark, source_root).events())).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
+def seed_telemetry(
+    spark: SparkSession, source_root: str, n: int = 120, anchor: str = "2025-05-01 00:00:00"
+) -> DataFrame:
+    """Store the delivered events and add a demo feed for every CRM device, for trials and load tests."""
+    src = Sources(spark, source_root)
+    store = EventStore(spark, new_output_dir(spark, "seed_telemetry")).ensure()
+    store.load(src.events())
+    store.add_feed(expand_series(src.crm_users(), n, anchor).drop("i").withColumn("received_at", ntz(anchor)))
+    return store.read()

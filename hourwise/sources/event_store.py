@@ -105,3 +105,21 @@ class EventStore:
         days = delivered.select(month_key("event_ts").alias("event_month"), day_key("event_ts").alias("event_day"))
         stored = fresh_table(delivered.sparkSession, self.table).where(F.col("batch_id") == batch_id)
         return stored.join(days.distinct(), ["event_month", "event_day"], "left_semi").select(*EVENT_COLUMNS)
+
+    def add_feed(self, feed: DataFrame) -> None:
+        """Append readings that have no event id yet, each under a new id.
+
+        ``feed`` holds the other event columns.  Nothing is dropped: adding
+        the same feed again stores its readings once more.
+        """
+        last = F.coalesce(self.read().select(F.max("event_id")).scalar(), F.lit(0))
+        rows = feed.withColumn("event_id", last + F.monotonically_increasing_id() + 1).select(
+            *EVENT_COLUMNS,
+            F.lit(None).cast("long").alias("batch_id"),
+            month_key("event_ts").alias("event_month"),
+            day_key("event_ts").alias("event_day"),
+        )
+        insert_rows(
+            rows.hint("rebalance", F.col("event_month"), F.col("event_day")),
+            f"INSERT INTO TABLE {self.table} SELECT * FROM {{rows}}",
+        )

@@ -15,8 +15,9 @@ class Sources:
     """The source tables of one deployment.
 
     ``root`` is a folder holding ``<table>.parquet`` for each table.  Reads
-    use the declared schema, so Spark prunes columns and pushes filters into
-    the Parquet scan.
+    select the declared columns from those that the files have, so a missing
+    or renamed column is an error and not a column of nulls.  Spark still
+    prunes columns and pushes filters into the Parquet scan.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -28,10 +29,8 @@ class Sources:
 
     def table(self, name: str) -> DataFrame:
         schema = SOURCE_SCHEMAS.get(name)
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(name))
+        df = self.spark.read.parquet(self.path(name))
+        return conform(df, schema) if schema is not None else df
 
     def events(self) -> DataFrame:
         return self.table("telemetry_events")

@@ -109,6 +109,18 @@ MART = _schema(
 # CRM staging: every extract of the CRM, one load per extract.
 CRM_STAGING = CRM_SNAPSHOTS
 
+# The latest CRM version of every device, as known after each load.
+CRM_LATEST = _schema(
+    ("as_of_load", _L),
+    ("user_id", _S),
+    ("prosthesis_id", _S),
+    ("load_seq", _L),
+    ("client_name", _S),
+    ("email", _S),
+    ("country", _S),
+    ("updated_at", _TS),
+)
+
 MART_COLUMNS = MART.fieldNames()
 ROLLUP_COLUMNS = ROLLUP.fieldNames()
 

@@ -1,4 +1,4 @@
-"""The warehouse: CRM staging, the staged hourly rollup and the mart.
+"""The warehouse: CRM staging, latest CRM versions, the staged hourly rollup and the mart.
 
 Tables are Parquet tables registered in the session catalog over a folder
 given by the caller.  The rollup and the mart are partitioned by
@@ -12,6 +12,7 @@ given by the caller.  The rollup and the mart are partitioned by
 * readers filtering on a window get partition pruning.
 
 CRM staging is partitioned by ``load_seq``: each extract is one partition.
+The latest versions are partitioned by the load that they are known after.
 One writer per table is assumed; readers see no atomic swap.
 """
 
@@ -27,14 +28,16 @@ from pyspark.sql import functions as F
 
 from hourwise.functions.time import hour_key, month_key
 from hourwise.settings import KEYS
-from hourwise.sources.schemas import CRM_STAGING, MART, ROLLUP, ddl
+from hourwise.sources.schemas import CRM_LATEST, CRM_STAGING, MART, ROLLUP, ddl
 
 STAGING = "crm_staging"
+LATEST = "crm_latest"
 ROLLUP_TABLE = "telemetry_hourly"
 MART_TABLE = "report_mart_user_telemetry_hourly"
 
 _LAYOUT = {
     STAGING: (CRM_STAGING, ("load_seq",)),
+    LATEST: (CRM_LATEST, ("as_of_load",)),
     ROLLUP_TABLE: (ROLLUP, ("period_month", "period_hour")),
     MART_TABLE: (MART, ("period_month", "period_hour")),
 }
@@ -54,6 +57,17 @@ def session_conf(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, old)
 
 
+@contextlib.contextmanager
+def spread_small_writes(spark: SparkSession):
+    """Let a rebalanced write of little data use all task slots.
+
+    Adaptive execution otherwise joins partitions up to a minimum size, so
+    one task would write all the files of a small table in turn.
+    """
+    with session_conf(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b"):
+        yield
+
+
 def insert_rows(rows: DataFrame, statement: str, dynamic: bool = False) -> None:
     """Run ``statement`` with ``{rows}`` standing for the rows to insert.
 
@@ -125,7 +139,7 @@ def check_aligned(start: dt.datetime) -> None:
 
 
 class Warehouse:
-    """The three warehouse tables below one root folder.
+    """The warehouse tables below one root folder.
 
     Each root gets its own catalog database, so several warehouses can be
     open in one session.
@@ -143,7 +157,7 @@ class Warehouse:
         return f"{self.root}/{table}"
 
     def ensure_tables(self) -> Warehouse:
-        """Create the three tables if absent; existing data is kept."""
+        """Create the tables if absent; existing data is kept."""
         for table, (schema, partitions) in _LAYOUT.items():
             extra = "".join(f", `{p}` {'bigint' if p == 'period_hour' else 'int'}" for p in partitions if p not in schema.fieldNames())
             create_table(self.spark, self.root, table, ddl(schema) + extra, partitions)
@@ -167,14 +181,15 @@ class Warehouse:
         schema, _ = _LAYOUT[table]
         return df.select(*schema.fieldNames())
 
-    def hours(self, table: str) -> list[int]:
-        """``period_hour`` values of the table's partitions (catalog metadata)."""
+    def partition_values(self, table: str, column: str) -> list[int]:
+        """Values of a partition column in the table's partitions (catalog metadata)."""
         self.spark.catalog.refreshTable(self.name(table))
         rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
         out = []
         for row in rows:
             spec = dict(part.split("=", 1) for part in row[0].split("/"))
-            out.append(int(spec["period_hour"]))
+            if spec[column].lstrip("-").isdigit():  # not the partition of null keys
+                out.append(int(spec[column]))
         return out
 
     # -- writes ----------------------------------------------------------
@@ -208,30 +223,23 @@ class Warehouse:
     def overwrite_windows(self, table: str, rows: DataFrame) -> None:
         """Replace every window present in ``rows``; other windows stay.
 
-        Each hourly partition costs a file open and commit whatever its
-        size, so rows are hash-partitioned by window into at least as many
-        tasks as the cluster runs at once: small data is not merged into one
-        task that writes every hour in turn, and each hour is written by one
-        task as one file.  A mart hour holds one row per active device, so
-        hours are of similar size.  Inside each file rows are sorted by user
-        and device so report reads can skip row groups.
+        Rows are dealt out by window, so a small hour is one file.  Spark
+        splits an hour above the advisory partition size over several tasks
+        and files.  Inside each file rows are sorted by user and device so
+        report reads can skip row groups.
         """
-        session = rows.sparkSession
-        tasks = max(
-            session.sparkContext.defaultParallelism,
-            int(session.conf.get("spark.sql.shuffle.partitions", "200")),
-        )
         staged = (
             self._with_partitions(rows, table)
-            .repartition(tasks, "period_month", "period_hour")
+            .hint("rebalance", F.col("period_month"), F.col("period_hour"))
             .sortWithinPartitions("period_month", "period_hour", *KEYS)
         )
-        insert_rows(
-            staged,
-            f"INSERT OVERWRITE TABLE {self.name(table)} "
-            f"PARTITION (period_month, period_hour) SELECT * FROM {{rows}}",
-            dynamic=True,
-        )
+        with spread_small_writes(rows.sparkSession):
+            insert_rows(
+                staged,
+                f"INSERT OVERWRITE TABLE {self.name(table)} "
+                f"PARTITION (period_month, period_hour) SELECT * FROM {{rows}}",
+                dynamic=True,
+            )
 
     def replace_range(
         self,
@@ -254,7 +262,7 @@ class Warehouse:
         check_aligned(end)
         _, low = window_partition(start)
         _, high = window_partition(end)
-        before = {h for h in self.hours(table) if low <= h < high}
+        before = {h for h in self.partition_values(table, "period_hour") if low <= h < high}
         schema, _ = _LAYOUT[table]
         if filled is None:
             if scratch is None:
@@ -283,3 +291,11 @@ class Warehouse:
             rows.select(*CRM_STAGING.fieldNames()),
             f"INSERT INTO TABLE {self.name(STAGING)} SELECT {columns}, load_seq FROM {{rows}}",
         )
+
+    def write_latest(self, rows: DataFrame) -> None:
+        """Write the latest CRM versions known after one load, replacing a partial write."""
+        insert_rows(
+            rows.select(*[c for c in CRM_LATEST.fieldNames() if c != "as_of_load"], "as_of_load"),
+            f"INSERT OVERWRITE TABLE {self.name(LATEST)} PARTITION (as_of_load) SELECT * FROM {{rows}}",
+            dynamic=True,
+        )

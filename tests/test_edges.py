@@ -92,14 +92,12 @@ def test_backfill_clears_range_and_keeps_outside(spark, edge_root):
     store = EventStore(spark, warehouse.root).ensure()
     store.load(src.events())
     start, end = ts("2024-01-31 22:00:00"), ts("2024-02-01 01:00:00")
-    built = mart.backfill_on(warehouse, store, src.crm_users(), start, end, f"{warehouse.root}/s1")
+    built = mart.backfill_on(warehouse, store, src.crm_users(), start, end)
     assert built.count() == 5
     quiet = write_sources(spark, {"telemetry_events": [e for e in EDGE_EVENTS if e[0] in (1, 5)]})
     other = EventStore(spark, new_output_dir(spark, "test-backfill-store")).ensure()
     other.load(Sources(spark, quiet).events())
-    rebuilt = mart.backfill_on(
-        warehouse, other, src.crm_users(), WINDOW, ts("2024-02-01 00:00:00"), f"{warehouse.root}/s2"
-    )
+    rebuilt = mart.backfill_on(warehouse, other, src.crm_users(), WINDOW, ts("2024-02-01 00:00:00"))
     assert rebuilt.count() == 0
     left = {(r.period_start, r.prosthesis_id) for r in warehouse.read(MART_TABLE).collect()}
     assert left == {(ts("2024-01-31 22:00:00"), "d1"), (ts("2024-02-01 00:00:00"), "d1")}
