@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.llm.words import slabs
+from hourwise.llm.words import give_back, slabs
 
 # The published split pattern of the rank files: contractions, letters, digits, other signs, space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -248,6 +248,7 @@ def _encoding(rank_data, release: bool) -> Callable[[Iterator[pa.RecordBatch]],
             encoder_of.cache_clear()
             gc.unfreeze()
             gc.collect()
+            give_back()
 
     return run
 

@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourwise.llm.words import tidy
+
 UNKNOWN = "und"
 
 # The labelled sample that a dictionary is made of: this many documents per language, this much
@@ -102,4 +104,4 @@ def identify(
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {kind}, lang_pred string, score double, accepted boolean").withColumnRenamed("id", id_col)
+    return texts.mapInArrow(tidy(run), f"id {kind}, lang_pred string, score double, accepted boolean").withColumnRenamed("id", id_col)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hourwise.llm.components import connected_components
 from hourwise.llm.storage import small_side, stored
-from hourwise.llm.words import U64, index_words, mix, slabs
+from hourwise.llm.words import U64, give_back, index_words, mix, slabs, tidy
 
 SHINGLE_WORDS = 5
 BANDS = 20
@@ -127,6 +127,8 @@ def _comparer(words: int, percent: int):
         edges = np.flatnonzero(np.concatenate([[True], families[1:] != families[:-1], [True]]))
         for a, b in zip(edges[:-1], edges[1:]):
             roots[a:b] = ids[a:b][_linked(sets[a:b], percent)]
+        del sets
+        give_back()
         return pa.table({"id": ids, "root": roots})
 
     return compare
@@ -151,7 +153,7 @@ def near_duplicates(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).where("id is not null")
     signed = stored(
-        texts.mapInArrow(_signer(words, bands), "id long, n_shingles long, same binary, bands array<long>"),
+        texts.mapInArrow(tidy(_signer(words, bands)), "id long, n_shingles long, same binary, bands array<long>"),
         "near_duplicates",
     )
     distinct = signed.where("same is not null").groupBy("same").agg(F.min("id").alias("id"), F.first("bands").alias("bands"))

@@ -6,7 +6,8 @@ equal sequences of words, have equal 64-bit fingerprints in every process.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +39,9 @@ class _Powers:
 
     def __init__(self, base: int):
         self.base, self.inverse = U64(base), U64(pow(base, -1, 1 << 64))
+        self.forget()
+
+    def forget(self) -> None:
         self.up = self.down = np.ones(1, U64)
 
     def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -167,3 +171,26 @@ def gathered(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iter
             size += int(offsets[-1])
     if held:
         yield pa.Table.from_batches(held)
+
+
+# Only the GNU C library keeps freed memory and has this call to return it.
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def give_back() -> None:
+    """Return freed memory to the system: Python workers live on between tasks and would hold it."""
+    _bytes.forget()
+    _words.forget()
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
+def tidy(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run`` for mapInArrow, with ``give_back`` at the end of each task."""
+
+    def run_and_tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        give_back()
+
+    return run_and_tidy
