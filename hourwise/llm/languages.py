@@ -49,12 +49,15 @@ def train(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str
     languages share, such as licences, say nothing and are left out.
     """
     rows = docs.where(usable).select(
-        F.col(lang_col).cast("string").alias("lang"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(id_col).alias("order")
+        F.col(lang_col).cast("string").alias("lang"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(id_col, text_col).alias("order")
     ).where("lang is not null and text is not null")
     common = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
-    picked = rows.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(F.col("n") <= SAMPLE_DOCUMENTS)
+    # Of evenly spread hashes, twice as many as needed lie below this share; no others are shuffled.
+    place = F.col("order") / F.lit(2.0**64) + 0.5
+    near = rows.join(F.broadcast(common), "lang").where(place * F.col("count") <= 2 * SAMPLE_DOCUMENTS)
+    picked = near.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(F.col("n") <= SAMPLE_DOCUMENTS)
     lines: dict[str, dict[bytes, None]] = {}
-    for lang, text in sorted(picked.join(F.broadcast(common), "lang").select("lang", "text").collect()):
+    for lang, text in sorted(picked.select("lang", "text").collect()):
         lines.setdefault(lang, {}).update((_plain(line), None) for line in text.split("\n"))
     shared = Counter(line for own in lines.values() for line in own)
     content = {lang: b" ".join(x for x in own if shared[x] == 1)[:DICTIONARY_BYTES] for lang, own in lines.items()}
