@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.llm.words import U64, gathered, index_words, mix, slabs
+from hourwise.llm.words import U64, gathered, give_back, index_words, mix, slabs, tidy
 
 WINDOW_WORDS = 13
 PREFIX_BYTES = 24
@@ -111,6 +111,7 @@ def _finder(groups: int):
     """
 
     def find(table: pa.Table) -> pa.Table:
+        give_back()  # what the group before needed
         ids, words = _unpacked(table)
         known = table.column("keys").is_null().to_numpy()
         known = np.repeat(known, [int(np.sum(x.values.to_numpy())) for x in table.column("counts")])
@@ -187,10 +188,10 @@ def without_repeated_passages(
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     groups = size // GROUP_BYTES + 1
     parts = texts.where("id is not null").mapInArrow(
-        _splitter(window, groups), "part int, keys binary, ids array<long>, counts array<int>, words binary"
+        tidy(_splitter(window, groups)), "part int, keys binary, ids array<long>, counts array<int>, words binary"
     )
     found = parts.groupBy("part").applyInArrow(_finder(groups), "place int, ids array<long>, counts array<int>, words binary")
     found = found.groupBy("place").applyInArrow(_by_document, "id long, words array<int>")
     result = texts.join(found, "id", "left").select("id", "text", "words")
-    result = result.mapInArrow(_remover(window), "id long, n_words long, n_removed long, kept_text string")
+    result = result.mapInArrow(tidy(_remover(window)), "id long, n_words long, n_removed long, kept_text string")
     return result.withColumnRenamed("id", id_col)
