@@ -5,7 +5,9 @@ suffixes by their first 1, 2, 4, ... lines: two equal halves make an equal whole
 rank are an interval of the suffix array in which the common prefix is at least that long, so the run
 is repeated. The first place of each interval keeps its lines and the later ones lose them.
 
-A suffix whose rank is unique can't be part of a repeat and takes no part in later rounds.
+A suffix whose rank is unique can't be part of a repeat and takes no part in later rounds. A repeat
+longer than the least length is made up of repeats of just that length, which overlap, so ranks by
+more lines would delete the same ones.
 """
 
 from __future__ import annotations
@@ -16,46 +18,62 @@ from pyspark.sql import functions as F
 from hourwise.llm.storage import stored
 
 MIN_LINES = 2
+# A single line of this many characters is a run as well.
+LONG_LINE_CHARS = 30
 
 
 def _ranked(suffixes: DataFrame, *keys: str) -> DataFrame:
-    """(id, pos, rank) of the suffixes whose ``keys`` are not unique.
+    """The suffixes whose ``keys`` are not unique, with a ``rank`` in place of these.
 
     Ranks follow the order of the keys and are equal only for equal keys. Only distinct keys are
     sorted, so a line that fills a third of the corpus is one row of the sort.
     """
     repeated = suffixes.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys)
     order = stored(repeated.orderBy(*keys).withColumn("place", F.monotonically_increasing_id()), "line_ranks")
-    return stored(suffixes.join(order, list(keys)).select("id", "pos", F.col("place").alias("rank")), "line_ranks")
+    others = [c for c in suffixes.columns if c not in keys]
+    return stored(suffixes.join(order, list(keys)).select(*others, F.col("place").alias("rank")), "line_ranks")
 
 
 def _doubled(ranks: DataFrame, step: int) -> DataFrame:
     """Ranks by the suffix's own first lines and those that start ``step`` lines later."""
     later = ranks.select("id", (F.col("pos") - step).alias("pos"), F.col("rank").alias("then"))
-    return _ranked(ranks.join(later, ["id", "pos"]), "rank", "then")
+    return _ranked(ranks.select("id", "pos", "rank").join(later, ["id", "pos"]), "rank", "then")
 
 
-def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = MIN_LINES) -> DataFrame:
+def _later(ranks: DataFrame, depth: int) -> DataFrame:
+    """(id, pos, stop) of every run of ``depth`` lines but the first of its rank."""
+    first = ranks.groupBy("rank").agg(F.min(F.struct("id", "pos")).alias("first"))
+    later = ranks.join(first, "rank").where(F.struct("id", "pos") > F.col("first"))
+    return later.select("id", "pos", (F.col("pos") + depth).alias("stop"))
+
+
+def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int | None = None) -> DataFrame:
     """(id_col, runs): the lines of each document to delete, as (first line, line after the last).
 
-    A run is deleted if it is at least ``min_lines`` long and stands earlier, by id and line.
+    A run is deleted if it stands earlier, by id and line, and has ``MIN_LINES`` lines or more or is
+    one line of at least ``LONG_LINE_CHARS`` characters. With ``min_lines``, that number alone decides.
     """
+    least = min_lines or MIN_LINES
     lines = docs.select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, "\n", -1)).alias("pos", "line"))
-    lines = lines.where("id is not null").select("id", "pos", F.xxhash64("line").alias("key")).distinct()
+    long = F.length(F.trim("line")) >= LONG_LINE_CHARS
+    lines = lines.where("id is not null").select("id", "pos", F.xxhash64("line").alias("key"), long.alias("long")).distinct()
     ranks, depth = _ranked(lines, "key"), 1
-    while depth < min_lines:
-        step = min(depth, min_lines - depth)
+    single = _later(ranks.where("long"), depth)
+    while depth < least:
+        step = min(depth, least - depth)
         ranks, depth = _doubled(ranks, step), depth + step
-    first = ranks.groupBy("rank").agg(F.min(F.struct("id", "pos")).alias("first"))
-    later = ranks.join(first, "rank").where(F.struct("id", "pos") > F.col("first")).select("id", "pos")
+    later = _later(ranks, depth)
+    if min_lines is None:
+        later = later.union(single)
     order = Window.partitionBy("id").orderBy("pos")
-    starts = later.withColumn("new", F.coalesce(F.col("pos") - F.lag("pos").over(order) > depth, F.lit(True)).cast("int"))
+    before = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = later.withColumn("new", F.coalesce(F.col("pos") > before, F.lit(True)).cast("int"))
     runs = starts.withColumn("run", F.sum("new").over(order)).groupBy("id", "run")
-    runs = runs.agg(F.min("pos").alias("start"), (F.max("pos") + depth).alias("stop"))
+    runs = runs.agg(F.min("pos").alias("start"), F.max("stop").alias("stop"))
     return runs.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("runs")).withColumnRenamed("id", id_col)
 
 
-def without_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int = MIN_LINES) -> DataFrame:
+def without_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int | None = None) -> DataFrame:
     """(id_col, n_lines, n_removed, kept_text) for every row of ``docs``.
 
     Lines end at line feeds, and empty lines are lines. A null text has none and stays null.

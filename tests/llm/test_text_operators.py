@@ -125,6 +125,13 @@ def test_repeated_line_runs_are_removed(docs, none, rows, least):
     assert line_runs.without_repeated_runs(none).count() == 0
 
 
+def test_a_long_line_is_a_run_of_its_own(spark):
+    long, other = "one line that is long enough to count alone", "長い行は空白がなくても一つの繰り返しとして数えられるので二度目からは消える"
+    texts = [f"a\n{long}\nb", f"c\n{long}\nd\n{other}", f"b\n{other}\n{long}\nb\n{long}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.kept_text for _, r in sorted(by_id(line_runs.without_repeated_runs(docs)).items())] == [texts[0], f"c\nd\n{other}", "b"]
+
+
 def test_benchmark_items_are_found_in_any_order(spark, none):
     item = "red fox jumps over nine lazy dogs while two grey cats sleep under old trees"
     own = item.split()
