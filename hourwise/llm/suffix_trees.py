@@ -1,8 +1,8 @@
 """Removing word passages that an earlier document already holds.
 
-The suffixes of all documents are split by a prefix of variable length: as many words as it takes
-to fill ``PREFIX_BYTES``, so that frequent short words are told apart by what follows them. Each
-group is small enough for the memory of one task, which builds the group's suffix tree down to the
+The suffixes of all documents are split by their first words, as many as a window has, whatever
+white space stands between them. So equal windows always meet, and frequent first words are told
+apart by what follows them. Each group is small enough for the memory of one task, which builds the group's suffix tree down to the
 depth of a window. A node at that depth with leaves in several documents is a repeat; deeper nodes
 would only repeat its verdict for a longer passage, which its own next window gives as well.
 
@@ -23,24 +23,21 @@ from pyspark.sql import functions as F
 from hourwise.llm.words import U64, gathered, give_back, index_words, mix, slabs, tidy
 
 WINDOW_WORDS = 13
-PREFIX_BYTES = 24
 # Text of one group of suffixes, and of the documents that a task settles together.
 GROUP_BYTES = 20_000_000
 CHUNK_BYTES = 14_000_000
 
 
 def _suffixes(texts: pa.Array, window: int) -> tuple[np.ndarray, ...]:
-    """(text, first word within it, fingerprint of the window, of the prefix) per suffix."""
+    """(text, first word within it, fingerprint of the window) per suffix."""
     parts = []
     for row, stop in slabs(texts):
         words = index_words(texts.slice(row, stop - row))
         at = words.windows(window)
         if len(at):
             text = words.text_of_word()[at]
-            past = np.searchsorted(words.end, words.start[at] + PREFIX_BYTES) + 1
-            prefix = words.sequences(at, np.minimum(past, at + window))
-            parts.append(((text + row).astype(np.int32), (at - words.first[text]).astype(np.int32), words.sequences(at, at + window), prefix))
-    return tuple(map(np.concatenate, zip(*parts))) if parts else (np.zeros(0, np.int32),) * 2 + (np.zeros(0, U64),) * 2
+            parts.append(((text + row).astype(np.int32), (at - words.first[text]).astype(np.int32), words.sequences(at, at + window)))
+    return tuple(map(np.concatenate, zip(*parts))) if parts else (np.zeros(0, np.int32),) * 2 + (np.zeros(0, U64),)
 
 
 def _lists(values: np.ndarray, begins: np.ndarray) -> pa.Array:
@@ -54,7 +51,7 @@ def _splitter(window: int, groups: int):
         for table in gathered(batches, "text", CHUNK_BYTES):
             table = table.sort_by("id")
             ids = table.column("id").to_numpy()
-            text, word, key, prefix = _suffixes(table.column("text").combine_chunks(), window)
+            text, word, key = _suffixes(table.column("text").combine_chunks(), window)
             if not len(key):
                 continue
             # Texts are in the order of their ids, so the first of equal windows has the lowest.
@@ -63,7 +60,7 @@ def _splitter(window: int, groups: int):
             runs = np.concatenate([[True], ordered[1:] != ordered[:-1]])
             later = np.zeros(len(key), bool)
             later[order] = own > own[np.flatnonzero(runs)][np.cumsum(runs) - 1]
-            group = (prefix % U64(groups)).astype(np.int32)
+            group = (key % U64(groups)).astype(np.int32)
             group[later] = -1 - group[later]
             order = np.argsort(group.astype(np.int16) if groups < 32_000 else group, kind="stable")
             group, text, word, key = group[order], text[order], word[order], key[order]

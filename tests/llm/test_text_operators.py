@@ -110,6 +110,19 @@ def test_repeated_passages_are_removed(docs, none, rows):
     assert suffix_trees.without_repeated_passages(none).count() == 0
 
 
+def test_reflowed_passages_meet_in_many_groups(spark, monkeypatch):
+    monkeypatch.setattr(suffix_trees, "GROUP_BYTES", 300)
+    monkeypatch.setattr(suffix_trees, "CHUNK_BYTES", 200)
+    rng = random.Random(5)
+    texts = []
+    for _ in range(20):
+        words = ["".join(rng.choices("abcdefgh", k=rng.randint(1, 6))) for _ in range(30)]
+        texts += [" ".join(words), "".join(w + rng.choice([" ", "  ", "\r\n", "\n        "]) for w in words)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = by_id(suffix_trees.without_repeated_passages(docs))
+    assert [found[i].n_removed for i in range(40)] == [0, 30] * 20
+
+
 @pytest.mark.parametrize("least", [1, 2, 3])
 def test_repeated_line_runs_are_removed(docs, none, rows, least):
     first, expected = {}, {}
