@@ -2,9 +2,10 @@
 
 The suffixes of all documents are split by their first words, as many as a window has, whatever
 white space stands between them. So equal windows always meet, and frequent first words are told
-apart by what follows them. Each group is small enough for the memory of one task, which builds the group's suffix tree down to the
-depth of a window. A node at that depth with leaves in several documents is a repeat; deeper nodes
-would only repeat its verdict for a longer passage, which its own next window gives as well.
+apart by what follows them. Each group is small enough for the memory of one task,
+which sorts the fingerprints of its windows. Equal ones are what a suffix tree holds below one node
+at the depth of a window. No deeper node is needed: it would only repeat the verdict for a longer
+passage, which that passage's next window gives as well.
 
 Copies within one task's documents are settled there, so only the first document of each passage
 sends it on: a passage that a third of all documents share reaches its group once per task.
