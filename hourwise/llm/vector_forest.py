@@ -2,8 +2,10 @@
 
 Every tree splits the space again and again at the median along a random direction. Vectors close to
 a split go to both sides, so near neighbours are seldom parted in every tree. Vectors are compared
-exactly within each leaf. A pair that shares several leaves counts in the first of them only, so no
-leaf has to list its pairs: it reports how many links each vector has and which vectors hang together.
+exactly within each leaf, which shows which of them hang together.
+
+A large group is split up like everything else, so many of its pairs share no leaf. Links are thus
+counted afterwards, between all members of each group that hangs together.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourwise.llm.components import connected_components
-from hourwise.llm.storage import stored
+from hourwise.llm.storage import small_side, stored
 
 MIN_COSINE = 0.9
 TREES = 12
@@ -27,6 +29,8 @@ SPILL = 0.1
 # The splits are placed by this many vectors; every vector is then sent down every tree.
 SAMPLE_ROWS = 20_000
 SEED = 7
+# Vectors whose links one task counts; a larger group is compared in pairs of blocks.
+BLOCK_ROWS = 16_384
 _BLOCK = 1024
 
 
@@ -61,7 +65,7 @@ class _Forest:
                 node = 2 * node + (along >= self.splits[tree, node])
 
     def leaves(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, leaf) for every leaf of every tree that a row reaches, by row."""
+        """(row, leaf) for every leaf of every tree that a row reaches."""
         rows, leaves = [], []
         for tree in range(TREES):
             row, node = np.arange(len(unit)), np.ones(len(unit), np.int64)
@@ -71,9 +75,7 @@ class _Forest:
                 row, node = np.concatenate([row[left], row[right]]), np.concatenate([2 * node[left], 2 * node[right] + 1])
             rows.append(row)
             leaves.append(node + (tree << self.depth + 1))
-        rows, leaves = np.concatenate(rows), np.concatenate(leaves)
-        order = np.lexsort((leaves, rows))
-        return rows[order], leaves[order]
+        return np.concatenate(rows), np.concatenate(leaves)
 
 
 def _router(forest: _Forest):
@@ -82,65 +84,91 @@ def _router(forest: _Forest):
             for at in range(0, whole.num_rows, _BLOCK):
                 batch = whole.slice(at, _BLOCK)
                 rows, leaves = forest.leaves(_unit(_matrix(batch.column(1))))
-                own = np.concatenate([[0], np.cumsum(np.bincount(rows, minlength=batch.num_rows))]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(own), pa.array(leaves.astype(np.int32)))
                 take = pa.array(rows)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(leaves.astype(np.int32)), batch.column(0).take(take), batch.column(1).take(take), lists.take(take)],
-                    ["leaf", "id", "vector", "leaves"],
+                    [pa.array(leaves.astype(np.int32)), batch.column(0).take(take), batch.column(1).take(take)], ["leaf", "id", "vector"]
                 )
 
     return route
 
 
+def _linked(unit: np.ndarray, left: slice, right: slice, min_cosine: float) -> Iterator[tuple[slice, np.ndarray]]:
+    """Some rows of ``left`` at a time, and which of ``right`` each is linked with; none with itself."""
+    for at in range(left.start, left.stop, _BLOCK):
+        rows = slice(at, min(at + _BLOCK, left.stop))
+        linked = unit[rows] @ unit[right].T >= min_cosine
+        if left == right:
+            own = np.arange(len(linked))
+            linked[own, at - left.start + own] = False
+        yield rows, linked
+
+
 def _comparer(min_cosine: float):
+    """The vectors of a leaf that have links, with the smallest id that each can reach there."""
+
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        unit = _unit(_matrix(table.column("vector").combine_chunks()))
-
-        def links(unit: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-            for at in range(0, len(unit), _BLOCK):
-                linked = unit[at : at + _BLOCK] @ unit.T >= min_cosine
-                linked[np.arange(len(linked)), at + np.arange(len(linked))] = False
-                yield slice(at, at + len(linked)), linked
-
-        near = np.flatnonzero(np.concatenate([linked.any(axis=1) for _, linked in links(unit)]))
-        unit, table = unit[near], table.take(pa.array(near))
-        ids = table.column("id").to_numpy()
-        if not len(ids):
-            return pa.table({"id": ids, "root": ids, "n_links": ids})
-        # Members that met in an earlier leaf have counted their links there.
-        lists = table.column("leaves").combine_chunks()
-        member = np.repeat(np.arange(len(ids)), lists.value_lengths().to_numpy())
-        leaves = lists.flatten().to_numpy()
-        earlier = leaves < table.column("leaf")[0].as_py()
-        member, leaves = member[earlier], leaves[earlier]
-        order = np.argsort(leaves, kind="stable")
-        groups = np.split(member[order], np.flatnonzero(np.diff(leaves[order])) + 1)
-        groups = list({group.tobytes(): group for group in groups if len(group) > 1}.values())
-        counts, label, settled = np.zeros(len(ids), np.int64), np.arange(len(ids)), False
+        ids, unit = table.column("id").to_numpy(), _unit(_matrix(table.column("vector").combine_chunks()))
+        near = np.concatenate([linked.any(axis=1) for _, linked in _linked(unit, slice(0, len(ids)), slice(0, len(ids)), min_cosine)])
+        ids, unit = ids[near], unit[near]
+        everyone, label, settled = slice(0, len(ids)), np.arange(len(ids)), False
         while not settled:
             last = label.copy()
-            for rows, linked in links(unit):
+            for rows, linked in _linked(unit, everyone, everyone, min_cosine):
                 label[rows] = np.minimum(label[rows], np.where(linked, label, len(ids)).min(axis=1))
-                if not counts[rows].any() and (last == np.arange(len(ids))).all():
-                    for group in groups:
-                        own = group[(group >= rows.start) & (group < rows.stop)] - rows.start
-                        linked[np.ix_(own, group)] = False
-                    counts[rows] = linked.sum(axis=1)
             label = label[label]
             settled = (label == last).all()
-        return pa.table({"id": ids, "root": ids[label], "n_links": counts})
+        return pa.table({"id": ids, "root": ids[label]})
 
     return compare
 
 
+def _counter(min_cosine: float):
+    """Links within each component of a task, or between two blocks of one component."""
+
+    def count(table: pa.Table) -> pa.Table:
+        place = table.column("place")[0].as_py()
+        part = "component" if place["b"] == place["c"] else "block"
+        table = table.select(["id", "vector", "component", "block"]).sort_by(part)
+        parts, unit = table.column(part).to_numpy(), _unit(_matrix(table.column("vector").combine_chunks()))
+        edges = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1], [True]])).tolist()
+        own = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
+        pairs = [(x, x) for x in own] if part == "component" else [(x, y) for x in own for y in own if x != y]
+        n_links = np.zeros(len(parts), np.int64)
+        for left, right in pairs:
+            for rows, linked in _linked(unit, left, right, min_cosine):
+                n_links[rows] += linked.sum(axis=1)
+        return pa.table({"id": table.column("id"), "n_links": n_links})
+
+    return count
+
+
+def _exact_links(vectors: DataFrame, members: DataFrame, min_cosine: float) -> DataFrame:
+    """(id, n_links) of the ``members``, counted between all vectors of each component."""
+    sizes = members.groupBy("component").agg(F.count("*").alias("n"))
+    sizes = stored(sizes.withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int")), "near_vectors")
+    total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    tasks = max(int(total // BLOCK_ROWS * 2) + 1, vectors.sparkSession.sparkContext.defaultParallelism * 2)
+    whole = F.struct(F.pmod(F.xxhash64("component"), F.lit(tasks)).alias("a"), F.lit(-1).alias("b"), F.lit(-1).alias("c"))
+    # Every two blocks of a large component meet in one task.
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.col("blocks") - 1),
+        lambda k: F.struct(F.col("component").alias("a"), F.least(own, k).alias("b"), F.greatest(own, k).alias("c")),
+    )
+    places = F.when(F.col("blocks") > 1, pairs).otherwise(F.array(whole))
+    placed = members.join(small_side(sizes), "component").select("id", "component", own.alias("block"), places.alias("places"))
+    meeting = vectors.join(placed, "id").select("id", "vector", "component", "block", F.explode("places").alias("place"))
+    counted = meeting.groupBy("place").applyInArrow(_counter(min_cosine), "id long, n_links long")
+    return counted.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+
+
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", min_cosine: float = MIN_COSINE) -> DataFrame:
     """(id_col, n_links, component_id, kept) for every row of ``vectors`` that has an id.
 
-    Two vectors are linked if they meet in a leaf and their cosine, in double precision, is at least
-    ``min_cosine``. ``n_links`` counts a vector's links, ``component_id`` is the smallest id in
-    reach and ``kept`` marks its bearer. Vectors that are null, empty or zero, or hold a null or
+    Two vectors are linked if their cosine, in double precision, is at least ``min_cosine``.
+    Components grow by the links found in leaves, and ``n_links`` counts all of a vector's links
+    within its component. ``component_id`` is the smallest id in reach and ``kept`` marks its bearer. Vectors that are null, empty or zero, or hold a null or
     a value that isn't finite, are linked with nothing, and so are those of another length than
     most. Ids must be whole numbers; of rows that repeat an id, the smallest usable vector counts.
     """
@@ -157,10 +185,11 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
         sample = usable.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toArrow()
         forest = _Forest(_unit(_matrix(sample.column(0).combine_chunks())), sizes["count"])
         kind = usable.schema["vector"].dataType.simpleString()
-        routed = usable.mapInArrow(_router(forest), f"leaf int, id long, vector {kind}, leaves array<int>")
-        leaves = stored(routed.groupBy("leaf").applyInArrow(_comparer(min_cosine), "id long, root long, n_links long"), "near_vectors")
-        links = leaves.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+        routed = usable.mapInArrow(_router(forest), f"leaf int, id long, vector {kind}")
+        leaves = stored(routed.groupBy("leaf").applyInArrow(_comparer(min_cosine), "id long, root long"), "near_vectors")
         found = connected_components(leaves, "id", "root").select(F.col("node").alias("id"), "component")
+        found = stored(found, "near_vectors")
+        links = _exact_links(usable, found, min_cosine)
     component = F.coalesce("component", "id")
     return everyone.join(links, "id", "left").join(found, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept")

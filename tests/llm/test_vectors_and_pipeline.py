@@ -40,6 +40,18 @@ def test_near_vectors_against_all_pairs(spark):
     assert vector_forest.near_vectors(frame.where("false")).count() == 0
 
 
+def test_links_of_a_group_much_larger_than_a_leaf(spark, monkeypatch):
+    monkeypatch.setattr(vector_forest, "BLOCK_ROWS", 1000)
+    rng = np.random.default_rng(4)
+    rows = rng.standard_normal((9000, 16))
+    rows[3000:6000] = rows[3000] + rng.standard_normal((3000, 16)) * 0.2
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    links = (unit[3000:6000] @ unit.T >= 0.9).sum(axis=1) - 1
+    frame = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in vector_forest.near_vectors(frame).collect()}
+    assert links.min() > 2000 and [found[i].n_links for i in range(3000, 6000)] == links.tolist()
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_pipeline_keeps_columns_and_only_loses_documents(spark, scale):
     source = data_dir(scale)
