@@ -6,6 +6,8 @@ exactly within each leaf, which shows which of them hang together.
 
 A large group is split up like everything else, so many of its pairs share no leaf. Links are thus
 counted afterwards, between all members of each group that hangs together.
+
+No split can part equal vectors, so they go through the forest as one row with their number.
 """
 
 from __future__ import annotations
@@ -129,7 +131,8 @@ def _counter(min_cosine: float):
     def count(table: pa.Table) -> pa.Table:
         place = table.column("place")[0].as_py()
         part = "component" if place["b"] == place["c"] else "block"
-        table = table.select(["id", "vector", "component", "block"]).sort_by(part)
+        table = table.select(["id", "vector", "copies", "component", "block"]).sort_by(part)
+        copies = table.column("copies").to_numpy()
         parts, unit = table.column(part).to_numpy(), _unit(_matrix(table.column("vector").combine_chunks()))
         edges = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1], [True]])).tolist()
         own = [slice(a, b) for a, b in zip(edges[:-1], edges[1:])]
@@ -137,14 +140,14 @@ def _counter(min_cosine: float):
         n_links = np.zeros(len(parts), np.int64)
         for left, right in pairs:
             for rows, linked in _linked(unit, left, right, min_cosine):
-                n_links[rows] += linked.sum(axis=1)
+                n_links[rows] += linked @ copies[right]
         return pa.table({"id": table.column("id"), "n_links": n_links})
 
     return count
 
 
 def _exact_links(vectors: DataFrame, members: DataFrame, min_cosine: float) -> DataFrame:
-    """(id, n_links) of the ``members``, counted between all vectors of each component."""
+    """(id, n_links) of the ``members``: copies of the other vectors of their component that are near."""
     sizes = members.groupBy("component").agg(F.count("*").alias("n"))
     sizes = stored(sizes.withColumn("blocks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int")), "near_vectors")
     total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -158,7 +161,7 @@ def _exact_links(vectors: DataFrame, members: DataFrame, min_cosine: float) -> D
     )
     places = F.when(F.col("blocks") > 1, pairs).otherwise(F.array(whole))
     placed = members.join(small_side(sizes), "component").select("id", "component", own.alias("block"), places.alias("places"))
-    meeting = vectors.join(placed, "id").select("id", "vector", "component", "block", F.explode("places").alias("place"))
+    meeting = vectors.join(placed, "id").select("id", "vector", "copies", "component", "block", F.explode("places").alias("place"))
     counted = meeting.groupBy("place").applyInArrow(_counter(min_cosine), "id long, n_links long")
     return counted.groupBy("id").agg(F.sum("n_links").alias("n_links"))
 
@@ -178,19 +181,26 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     sizes = usable.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     everyone = rows.select("id").distinct()
     if sizes is None:
-        links = everyone.select("id", F.lit(0).cast("long").alias("n_links")).where("false")
-        found = everyone.select("id", F.col("id").alias("component")).where("false")
+        found = everyone.select("id", F.col("id").alias("component"), F.lit(0).cast("long").alias("n_links")).where("false")
     else:
         usable = usable.where(F.size("vector") == sizes["size"])
-        sample = usable.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toArrow()
-        forest = _Forest(_unit(_matrix(sample.column(0).combine_chunks())), sizes["count"])
+        # Two hashes with different seeds, so that unequal vectors don't meet.
+        usable = usable.withColumn("same", F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
+        distinct = usable.groupBy("same").agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.min("vector").alias("vector"))
+        distinct = stored(distinct, "near_vectors")
+        sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE_ROWS).select("vector").toArrow()
+        forest = _Forest(_unit(_matrix(sample.column(0).combine_chunks())), distinct.count())
         kind = usable.schema["vector"].dataType.simpleString()
-        routed = usable.mapInArrow(_router(forest), f"leaf int, id long, vector {kind}")
+        routed = distinct.select("id", "vector").mapInArrow(_router(forest), f"leaf int, id long, vector {kind}")
         leaves = stored(routed.groupBy("leaf").applyInArrow(_comparer(min_cosine), "id long, root long"), "near_vectors")
         found = connected_components(leaves, "id", "root").select(F.col("node").alias("id"), "component")
         found = stored(found, "near_vectors")
-        links = _exact_links(usable, found, min_cosine)
+        links = _exact_links(distinct, found, min_cosine)
+        found = distinct.join(found, "id", "left").join(links, "id", "left").select(
+            "same", F.coalesce("component", "id").alias("component"), (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
+        )
+        found = usable.select("id", "same").join(small_side(stored(found, "near_vectors")), "same").drop("same")
     component = F.coalesce("component", "id")
-    return everyone.join(links, "id", "left").join(found, "id", "left").select(
+    return everyone.join(found, "id", "left").select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"), (component == F.col("id")).alias("kept")
     )

@@ -52,6 +52,30 @@ def test_links_of_a_group_much_larger_than_a_leaf(spark, monkeypatch):
     assert links.min() > 2000 and [found[i].n_links for i in range(3000, 6000)] == links.tolist()
 
 
+def test_equal_vectors_go_through_the_forest_once(spark, monkeypatch):
+    compare = vector_forest._comparer
+
+    def small_leaves_only(min_cosine):
+        run = compare(min_cosine)
+
+        def checked(table):
+            assert table.num_rows < 1500
+            return run(table)
+
+        return checked
+
+    monkeypatch.setattr(vector_forest, "_comparer", small_leaves_only)
+    rng = np.random.default_rng(6)
+    rows = rng.standard_normal((3000, 16))
+    rows[500:2500] = rows[500]
+    rows[2500] = rows[500] * 1.001 + 0.001  # near all the copies
+    rows[2600] = rows[2601]
+    frame = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(rows)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in vector_forest.near_vectors(frame).collect()}
+    assert {(found[i].n_links, found[i].component_id) for i in range(500, 2501)} == {(2000, 500)}
+    assert [(found[i].n_links, found[i].component_id, found[i].kept) for i in (2600, 2601)] == [(1, 2600, True), (1, 2600, False)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_pipeline_keeps_columns_and_only_loses_documents(spark, scale):
     source = data_dir(scale)
