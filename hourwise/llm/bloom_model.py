@@ -1,8 +1,8 @@
 """Scoring text with an n-gram model held in log-frequency Bloom filters.
 
 A filter stores each n-gram once per doubling of its count, so that repeated probes give the count's
-size class. The filters take only n-grams with at least one in ``MAX_SHARE`` of all training tokens:
-at most that many exist in any corpus, which bounds the filters that go to every worker.
+size class. The filters hold every n-gram of the training texts, however rare, and grow with their
+number. They go to every worker whole.
 
 The text's probability is that of its single tokens, from exact counts, times how much more or less
 likely each token is after the one before it, from the filters. Exact counts of frequent words go to
@@ -24,13 +24,12 @@ from pyspark.sql import functions as F
 from hourwise.llm.words import U64, Words, gathered, index_words, mix, slabs
 
 SMOOTHING = 0.1
-MAX_SHARE = 4_000_000
 # Words with at least one in this many tokens have their counts sent to the workers.
 MAX_FREQUENT = 500_000
 # Weight of the token before in the model.
 CONTEXT_WEIGHT = 0.2
-# At most twice MAX_SHARE entries per filter, so 8 bits or more for each: 2 to 3 % false answers.
-BITS_PER_SHARE = 16
+# At least; a segment's size is the next power of two. Gives at most 2 to 3 % false answers.
+BITS_PER_ENTRY = 8
 PROBES = 4
 CHUNK_BYTES = 12_000_000
 GROUP_BYTES = 24_000_000
@@ -99,18 +98,24 @@ def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
 
 @dataclass
 class _Filter:
-    """A Bloom filter in ``parts`` segments; an n-gram's bits all lie in its own segment."""
+    """A Bloom filter in segments; an n-gram's bits all lie in its own segment."""
 
-    parts: int
-    bits: int  # per segment, a power of two
     data: np.ndarray
+    start: np.ndarray  # first bit of each segment
+    bits: np.ndarray  # per segment, a power of two
+
+    @classmethod
+    def of(cls, segments: list[np.ndarray]) -> _Filter:
+        bits = np.array([8 * len(x) for x in segments], U64)
+        return cls(np.concatenate(segments), np.cumsum(bits, dtype=U64) - bits, bits)
 
     def _places(self, keys: np.ndarray, level: np.ndarray) -> Iterator[np.ndarray]:
-        start = (keys % U64(self.parts)) * U64(self.bits)
+        part = (keys % U64(len(self.bits))).astype(np.int64)
+        start, last = self.start[part], self.bits[part] - U64(1)
         spread = mix(keys + level.astype(U64) * U64(0x9E3779B97F4A7C15))
         step = (spread >> U64(32)) | U64(1)
         for k in range(PROBES):
-            yield start + ((spread + U64(k) * step) & U64(self.bits - 1))
+            yield start + ((spread + U64(k) * step) & last)
 
     def add(self, keys: np.ndarray, level: np.ndarray) -> None:
         for at in self._places(keys, level):
@@ -137,7 +142,7 @@ class _Filter:
         return out
 
 
-def _segmenter(parts: int, bits: int, least: float, frequent: float):
+def _segmenter(frequent: float):
     """Add up the counts of one part: its filter segment, frequent words and totals."""
 
     def segment(table: pa.Table) -> pa.Table:
@@ -147,10 +152,11 @@ def _segmenter(parts: int, bits: int, least: float, frequent: float):
         order = np.argsort(keys)
         new = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
         keys, counts, learnt = keys[order][new], np.add.reduceat(counts[order], new), np.add.reduceat(learnt[order], new)
+        held = learnt > 0
+        levels = np.floor(np.log2(learnt[held])).astype(np.int64) + 1
         # The segment is filled on its own, as if it were the only one.
-        own = _Filter(1, bits, np.zeros(bits // 8, np.uint8))
-        held = learnt >= max(1, least)
-        levels = np.floor(np.log2(learnt[held] / max(1, least))).astype(np.int64) + 1
+        bits = 1 << (max(1, BITS_PER_ENTRY * int(levels.sum())) - 1).bit_length()
+        own = _Filter.of([np.zeros(max(1, bits // 8), np.uint8)])
         for level in range(1, int(levels.max(initial=0)) + 1):
             own.add(keys[held][levels >= level], np.full((levels >= level).sum(), level))
         often = np.zeros(len(keys), bool) if bigram else counts >= frequent
@@ -176,7 +182,6 @@ class _Model:
     single: _Filter
     double: _Filter
     levels: int
-    least: float
     tokens: int
 
     def context(self, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -188,10 +193,10 @@ class _Model:
         at = np.flatnonzero(after)
         level = self.double.level(pairs[at], self.levels)
         at, level = at[level > 0], level[level > 0]
-        # Both words of a frequent pair are frequent themselves; each distinct one is probed once.
+        # Both words of a known pair are known themselves; each distinct one is probed once.
         words, place = np.unique(np.concatenate([tokens[at], tokens[at - 1]]), return_inverse=True)
         share = np.exp2(np.maximum(self.single.level(words, self.levels), 1) - 0.5)[place]
-        own, before = share[: len(at)] * max(1, self.least) / self.tokens, share[len(at) :]
+        own, before = share[: len(at)] / self.tokens, share[len(at) :]
         chance = np.minimum(np.exp2(level - 0.5) / before, 1.0)
         factor[at] += CONTEXT_WEIGHT * chance / own
         return np.log10(factor)
@@ -306,26 +311,24 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
 
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     tokens = texts.where("training").select("text").mapInArrow(words, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    parts = 1 << int(size // GROUP_BYTES).bit_length()  # a power of two, so that it divides the filters
-    shares = 1 << (max(1, min(tokens, MAX_SHARE)) - 1).bit_length()
-    bits = max(8, shares * BITS_PER_SHARE // parts)
-    least, frequent = tokens / MAX_SHARE, max(1.0, tokens / MAX_FREQUENT)
+    parts = 1 << int(size // GROUP_BYTES).bit_length()
+    frequent = max(1.0, tokens / MAX_FREQUENT)
     counts = texts.select("text", "training").mapInArrow(_counter(parts), _COUNTS)
     schema = "part int, bigram boolean, distinct long, bits binary, frequent binary, learnt binary, levels int"
-    found = counts.groupBy("part", "bigram").applyInArrow(_segmenter(parts, bits, least, frequent), schema).toArrow()
+    found = counts.groupBy("part", "bigram").applyInArrow(_segmenter(frequent), schema).toArrow()
     distinct = sum(found.column("distinct").to_pylist())
     keys = np.concatenate([np.zeros(0, U64), *(np.frombuffer(x.as_buffer(), U64) for x in found.column("frequent"))])
     learnt = np.concatenate([np.zeros(0, "<i8"), *(np.frombuffer(x.as_buffer(), "<i8") for x in found.column("learnt"))])
     order = np.argsort(keys)
     filters = []
     for bigram in (False, True):
-        filters.append(_Filter(parts, bits, np.zeros(parts * bits // 8, np.uint8)))
+        segments = [np.zeros(1, np.uint8)] * parts
         for row in range(found.num_rows):
             if found.column("bigram")[row].as_py() == bigram:
-                at = found.column("part")[row].as_py() * bits // 8
-                filters[-1].data[at : at + bits // 8] = np.frombuffer(found.column("bits")[row].as_buffer(), np.uint8)
+                segments[found.column("part")[row].as_py()] = np.frombuffer(found.column("bits")[row].as_buffer(), np.uint8)
+        filters.append(_Filter.of(segments))
     levels = max(found.column("levels").to_pylist(), default=0)
-    model = spark.sparkContext.broadcast(_Model(keys[order], learnt[order], *filters, levels, least, max(1, tokens)))
+    model = spark.sparkContext.broadcast(_Model(keys[order], learnt[order], *filters, levels, max(1, tokens)))
     blocks = texts.mapInArrow(_scorer(model, parts), "part int, keys binary, ids binary, runs binary, training binary, sums array<binary>")
     added = blocks.groupBy("part").applyInArrow(_adder(parts), "place int, ids binary, sums array<binary>")
     sums = added.groupBy("place").applyInArrow(_totals, "id long, n_tokens long, n_known long, base double, context double")

@@ -273,3 +273,11 @@ def test_base_score_is_exact_and_known_pairs_score_higher(spark, docs, none, row
     pairs = spark.createDataFrame([(1, "a b c d " * 50), (2, "a b c d"), (3, "d b a c")], "doc_id long, text string")
     scores = by_id(bloom_model.score_texts(pairs, F.col("doc_id") == 1))
     assert scores[2].base_score == pytest.approx(scores[3].base_score) and scores[2].score > scores[3].score
+
+
+def test_rare_pairs_count_in_a_large_corpus(spark):
+    many = spark.range(10, 100).select(F.col("id").alias("doc_id"), F.expr("repeat('x ', 100000)").alias("text"))
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "d b a c")], "doc_id long, text string").union(many)
+    scores = by_id(bloom_model.score_texts(docs, ~F.col("doc_id").isin(2, 3)))
+    assert scores[2].train_tokens > 9_000_000
+    assert scores[2].base_score == pytest.approx(scores[3].base_score) and scores[2].score > scores[3].score + 1
