@@ -38,21 +38,14 @@ MAX_STRETCHES = 200_000
 REMEMBERED_CHARS = 48
 
 
-class _State:
-    """Token sequences still possible: (tokens not yet emitted, last whole token, bytes since).
+class Transducer:
+    """Encodes pieces of text by the ranks of a byte-level BPE vocabulary.
 
-    They are needed only for moves that are new, and so are kept packed.
+    A state is the set of token sequences still possible: (tokens not yet emitted, last whole token,
+    bytes since) each. States are numbered from 0, the start. They are read only for moves that are
+    new and at the end of a piece, and so are kept packed.
     """
 
-    __slots__ = ("packed", "moves", "rest")
-
-    def __init__(self, packed: bytes, rest: tuple):
-        self.packed, self.moves, self.rest = packed, None, rest
-
-
-class Transducer:
-    """Encodes pieces of text by the ranks of a byte-level BPE vocabulary."""
-
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.token = [b""] * (max(ranks.values()) + 1)
@@ -69,15 +62,22 @@ class Transducer:
 
     def _forget(self) -> None:
         gc.unfreeze()
-        self.states: dict[bytes, _State] = {}
+        self.numbers: dict[bytes, int] = {}
+        self.states: list[bytes] = []
+        # From state * 256 + byte to the next state; below 0 it is the complement of the next state,
+        # and the move emits tokens.
+        self.moves: dict[int, int] = {}
+        self.emitted: dict[int, tuple[int, ...]] = {}
         self.pairs: dict[tuple[int, int], bool] = {}
-        self.start = self._state((((), -1, b""),))
+        self._state((((), -1, b""),))
 
-    def _state(self, guesses: tuple) -> _State:
+    def _state(self, guesses: tuple) -> int:
         packed = marshal.dumps(guesses, 2)  # version 2 gives equal values equal bytes
-        if packed not in self.states:
-            self.states[packed] = _State(packed, guesses[-1][0])
-        return self.states[packed]
+        number = self.numbers.get(packed)
+        if number is None:
+            number = self.numbers[packed] = len(self.states)
+            self.states.append(packed)
+        return number
 
     def _halves(self, token: int) -> tuple[int, int] | None:
         """The two tokens whose merge, the last one, makes ``token``; None for single bytes."""
@@ -118,10 +118,10 @@ class Transducer:
         self.pairs[key] = stands
         return stands
 
-    def _move(self, state: _State, byte: int) -> tuple[_State, tuple[int, ...]]:
+    def _move(self, state: int, byte: int) -> int:
         new, whole = [], None  # the longest beginning first, so that equal states look alike
         sign, beginnings = bytes((byte,)), self.beginnings
-        for held, last, since in marshal.loads(state.packed):
+        for held, last, since in marshal.loads(self.states[state]):
             since += sign
             if since in beginnings:
                 new.append((held, last, since))
@@ -132,22 +132,27 @@ class Transducer:
         common = os.path.commonprefix([held for held, _, _ in new])
         if cut := len(common):
             new = [(held[cut:], last, since) for held, last, since in new]
-        move = self._state(tuple(new)), common
-        if state.moves is None:
-            state.moves = {}
-        state.moves[byte] = move
+        move = self._state(tuple(new))
+        if common:
+            move = ~move
+            self.emitted[state << 8 | byte] = common
+        self.moves[state << 8 | byte] = move
         return move
 
     def encode(self, piece: bytes) -> list[int]:
         """The tokens of one piece, in time proportional to its length."""
         if len(self.states) > MAX_STATES or len(self.pairs) > MAX_PAIRS:
             self._forget()
-        state, out = self.start, []
+        state, out, moves = 0, [], self.moves
         for byte in piece:
-            state, tokens = (state.moves and state.moves.get(byte)) or self._move(state, byte)
-            if tokens:
-                out += tokens
-        return out + list(state.rest)
+            move = moves.get(state << 8 | byte)
+            if move is None:
+                move = self._move(state, byte)
+            if move < 0:
+                out += self.emitted[state << 8 | byte]
+                move = ~move
+            state = move
+        return out + list(marshal.loads(self.states[state])[-1][0])
 
 
 # A space before another white space or the end belongs to what precedes it.

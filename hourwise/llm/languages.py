@@ -26,7 +26,8 @@ UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 600
 SAMPLE_CHARS = 600
 DICTIONARY_BYTES = 112_000
-MAX_LANGUAGES = 200
+# From this many languages on, each gets an equal part of what so many would have.
+FULL_LANGUAGES = 100
 
 LEVEL = 5
 # Texts are compressed in pieces, so that the dictionary counts for all of a long text.
@@ -45,22 +46,27 @@ def _plain(text: str) -> bytes:
 def train(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
     """Dictionary content per language from a bounded sample of the labelled rows.
 
-    Rows count if ``usable`` is true and text and language are not null. Lines that several
-    languages share, such as licences, say nothing and are left out.
+    Rows count if ``usable`` is true and text and language are not null. Every language that has such
+    a row is learnt. Its dictionary takes texts in the order of a hash, so it holds all the scripts
+    that the language is written in. Lines that several languages share, such as licences, say
+    nothing and are left out.
     """
     rows = docs.where(usable).select(
         F.col(lang_col).cast("string").alias("lang"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(id_col, text_col).alias("order")
     ).where("lang is not null and text is not null")
-    common = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n_rows"))
+    share = min(1.0, FULL_LANGUAGES / max(1, sizes.count()))
+    documents = max(1, int(SAMPLE_DOCUMENTS * share))
     # Of evenly spread hashes, twice as many as needed lie below this share; no others are shuffled.
     place = F.col("order") / F.lit(2.0**64) + 0.5
-    near = rows.join(F.broadcast(common), "lang").where(place * F.col("count") <= 2 * SAMPLE_DOCUMENTS)
-    picked = near.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(F.col("n") <= SAMPLE_DOCUMENTS)
+    near = rows.join(sizes, "lang").where(place * F.col("n_rows") <= 2 * documents + 20)
+    picked = near.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))).where(F.col("n") <= documents)
     lines: dict[str, dict[bytes, None]] = {}
-    for lang, text in sorted(picked.select("lang", "text").collect()):
+    for lang, _, text in sorted(picked.select("lang", "n", "text").collect()):
         lines.setdefault(lang, {}).update((_plain(line), None) for line in text.split("\n"))
     shared = Counter(line for own in lines.values() for line in own)
-    content = {lang: b" ".join(x for x in own if shared[x] == 1)[:DICTIONARY_BYTES] for lang, own in lines.items()}
+    size = int(DICTIONARY_BYTES * share)
+    content = {lang: b" ".join(x for x in own if shared[x] == 1)[:size] for lang, own in lines.items()}
     # zstandard takes no dictionary of fewer than 8 bytes.
     return {lang: data.ljust(8) for lang, data in content.items()}
 

@@ -73,6 +73,13 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return runs.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "stop"))).alias("runs")).withColumnRenamed("id", id_col)
 
 
+def kept_lines(lines: Column, runs: Column) -> Column:
+    """The ``lines`` between one of the ``runs`` and the next, so that each line is looked at once."""
+    begins = F.concat(F.array(F.lit(0)), runs["stop"])
+    ends = F.concat(runs["start"], F.array(F.size(lines)))
+    return F.flatten(F.zip_with(begins, ends, lambda a, b: F.slice(lines, a + 1, b - a)))
+
+
 def without_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_lines: int | None = None) -> DataFrame:
     """(id_col, n_lines, n_removed, kept_text) for every row of ``docs``.
 
@@ -82,10 +89,7 @@ def without_repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str
     runs = repeated_runs(docs, id_col, text_col, min_lines).select(F.col(id_col).alias("id"), "runs")
     texts = docs.select(F.col(id_col).alias("id"), F.split(text_col, "\n", -1).alias("lines")).join(runs, "id", "left")
 
-    def stays(line: Column, at: Column) -> Column:
-        return ~F.exists("runs", lambda run: (at >= run["start"]) & (at < run["stop"]))
-
-    kept = F.when(F.col("runs").isNull(), F.col("lines")).otherwise(F.filter("lines", stays))
+    kept = F.when(F.col("runs").isNull(), F.col("lines")).otherwise(kept_lines(F.col("lines"), F.col("runs")))
     return texts.withColumn("kept", kept).select(
         F.col("id").alias(id_col),
         F.coalesce(F.size("lines"), F.lit(0)).cast("long").alias("n_lines"),

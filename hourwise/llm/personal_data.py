@@ -10,6 +10,7 @@ right. A logistic classifier learns those estimates and takes the final decision
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,13 +25,14 @@ STRICT = KINDS[:4]
 # The classifier is fitted to at most this many proposals of each kind.
 SAMPLE_ROWS = 20_000
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
-_CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
-_PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+# An address is looked for around its @. Numbers start where a run of digits does: a later start in
+# the same run would match no more. Together they find what plain patterns do, in linear time.
+_LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
+_IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
+_CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
+_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-_NOT_EMAIL = re.compile(r"[^A-Za-z0-9._%+@-]")
-_EMAIL_END = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 
 # A telephone number without a country code, and a long run of letters and digits.
 _NUMBER = re.compile(r"\(?[0-9]{2,4}\)?[ .-][0-9]{3,4}[ .-][0-9]{3,4}")
@@ -51,24 +53,30 @@ def _luhn(digits: str) -> bool:
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
-    """Matches of the address pattern, looked for only in stretches that hold an @."""
+    """Leftmost addresses without overlap: the longest local part before an @ and a domain after it."""
+    done = 0
     at = text.find("@")
     while at >= 0:
-        stop = _NOT_EMAIL.search(text, at)
-        stop = stop.start() if stop else len(text)
         start = at
-        while start and not _NOT_EMAIL.match(text, start - 1):
+        while start > done and text[start - 1] in _LOCAL:
             start -= 1
-        for match in _EMAIL.finditer(text, start, stop):
-            yield match.span()
-        at = text.find("@", stop)
+        domain = _DOMAIN.match(text, at) if start < at else None
+        done = domain.end() if domain else at + 1
+        if domain:
+            yield start, done
+        at = text.find("@", done)
+
+
+def _is_byte(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
 
 
 def strict_spans(text: str) -> list[tuple[int, int, int]]:
     """(kind, start, end) by the strict rules, in order; each kind leftmost and without overlap."""
     spans = [(0, *span) for span in _emails(text)]
     if _DIGIT.search(text):
-        spans += [(1, *m.span()) for m in _IP.finditer(text) if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split("."))]
+        spans += [(1, *m.span()) for m in _IP.finditer(text) if all(map(_is_byte, m[0].split(".")))]
         for match in _CARD.finditer(text):
             digits = match[0].replace(" ", "").replace("-", "")
             if 13 <= len(digits) <= 19 and _luhn(digits):
@@ -97,16 +105,29 @@ def proposals(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, i
     """(kind, start, end, votes) for looser candidates that touch no strict span."""
     if not _DIGIT.search(text):
         return []
-    found, edges = [], [(a, b) for _, a, b in taken]
+    found, taken = [], [(a, b) for _, a, b in taken]
     for kind, pattern in (("number", _NUMBER), ("credential", _CREDENTIAL)):
+        starts, ends = _joined(taken)
         for match in pattern.finditer(text):
             start, end = match.span()
-            if _DIGIT.search(match[0]) and not any(a < end and start < b for a, b in edges):
+            before = bisect_left(starts, end)  # stretches that start before this one ends
+            if _DIGIT.search(match[0]) and not (before and ends[before - 1] > start):
                 found.append((KINDS.index(kind), start, end, _votes(kind, text, start, end)))
-                edges.append((start, end))
+                taken.append((start, end))
     return found
 
 
+def _joined(spans: list[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """Starts and ends of the stretches that ``spans`` cover together."""
+    starts, ends = [], []
+    for start, end in sorted(spans):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start), ends.append(end)
+    return starts, ends
+
+
 _SPANS = "array<struct<kind:int,start:int,stop:int,votes:array<int>>>"
 _ARROW_SPANS = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("stop", pa.int32()), ("votes", pa.list_(pa.int32()))]))
 

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -164,9 +165,52 @@ def test_benchmark_items_are_found_in_any_order(spark, none):
     assert decontamination.contaminated(docs, items.where("false")).count() == 0
 
 
-def test_greedy_tiles_do_not_overlap():
-    assert decontamination.tiled([(0, 10, 8), (4, 30, 8), (0, 50, 5)], 3) == 12
-    assert decontamination.tiled([(0, 10, 6), (6, 10, 6)], 5) == 6
+def plain_tiles(item, doc, tile):
+    """Words of ``item`` covered by greedy string tiling, one longest match at a time."""
+    left, free = [True] * len(item), [True] * len(doc)
+    while True:
+        best = (tile - 1, 0, 0)
+        for a in range(len(item)):
+            for b in range(len(doc)):
+                n = 0
+                while a + n < len(item) and b + n < len(doc) and left[a + n] and free[b + n] and item[a + n] == doc[b + n]:
+                    n += 1
+                best = max(best, (n, -b, -a))
+        if best[0] < tile:
+            return left.count(False)
+        n, b, a = best[0], -best[1], -best[2]
+        left[a : a + n] = free[b : b + n] = [False] * n
+
+
+def test_tiles_equal_a_plain_search(spark):
+    rng = random.Random(8)
+    texts, items = [], []
+    for k in range(60):
+        item = rng.choices("abcdefgh"[: rng.randint(2, 8)], k=rng.randint(3, 24))
+        parts = [item[: len(item) // 2], item[len(item) // 2 :], rng.choices("abc", k=9), ["x", "y"]]
+        rng.shuffle(parts)
+        items.append((k, " ".join(item)))
+        texts.append((k, " ".join(sum(parts, []))))
+    docs, frame = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.contaminated(docs, frame, tile=3, min_covered=0.6).collect()
+    expected = set()
+    for doc, text in texts:
+        for item, own in items:
+            covered, n = plain_tiles(own.split(), text.split(), 3), len(own.split())
+            if covered >= max(3, 0.6 * n):
+                expected.add((doc, item, covered, n))
+    # Where several tiles of one length compete, another choice can leave a few words more or less.
+    same = {x[:2] for x in expected} ^ {(r.doc_id, r.item_id) for r in found}
+    assert len(expected) > 100 and len(same) <= 0.03 * len(expected)
+    assert len({tuple(r) for r in found} & expected) >= 0.95 * len(expected)
+
+
+def test_repeated_words_cost_no_more_than_others(spark):
+    docs = spark.createDataFrame([(1, "so " * 60_000), (2, "so " * 10)], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "so " * 1000)], "item_id long, text string")
+    began = time.monotonic()
+    assert [tuple(r) for r in decontamination.contaminated(docs, items).collect()] == [(1, None, 1000, 1000)]
+    assert time.monotonic() - began < 15
 
 
 def test_encoding_equals_the_library_and_decodes(docs, none, rows):
@@ -231,6 +275,22 @@ def test_languages_of_held_out_text(spark, none):
     assert languages.identify(docs, {}).where("lang_pred != 'und'").count() == 0
 
 
+def test_every_script_and_every_language_is_learnt(spark):
+    rng = random.Random(9)
+    latin, cyrillic = ["dobar", "dan", "kako", "reka", "grad", "šuma"], ["добар", "дан", "како", "река", "град", "шума"]
+    rows = [(k, " ".join("".join(rng.choices(own, k=2)) for _ in range(90)), "sr") for k in range(800) for own in [(latin, cyrillic)[k % 2]]]
+    names = [f"l{k}" for k in range(250)]
+    for k, name in enumerate(names):  # rarer languages, each of its own words
+        words = ["".join(rng.choices("bcdfghjklmnprstvwaeiou", k=6)) for _ in range(12)]
+        rows += [(1000 + 4 * k + i, " ".join(rng.choices(words, k=40)), name) for i in range(4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learnt = languages.train(docs, F.col("doc_id") % 4 != 3)
+    assert set(learnt) == {"sr", *names}
+    assert all(sum(word.encode() in learnt["sr"] for word in own) > 4 for own in (latin, cyrillic))
+    found = by_id(languages.identify(docs.where("doc_id % 4 = 3"), learnt))
+    assert sum(found[i].lang_pred == lang for i, _, lang in rows if i % 4 == 3) >= 0.98 * len(found)
+
+
 def test_strict_personal_data_and_credentials(spark, none):
     secret = "9f3a77c1e05b42d8a6f01c9b3e7d5a2048cc61fe"
     texts = {
@@ -250,6 +310,40 @@ def test_strict_personal_data_and_credentials(spark, none):
     assert personal_data.personal_data(none).count() == 0
 
 
+def test_strict_rules_equal_plain_patterns():
+    patterns = [
+        r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        r"[0-9]([\x20-]?[0-9])+",
+        r"\+[0-9][\x20().0-9-]+[0-9]",
+    ]
+
+    def counts(kind, found):
+        digits = re.sub("[^0-9]", "", found)
+        if kind == 1:
+            return all(int(part) <= 255 for part in found.split("."))
+        doubled = sum(int(c) for d in digits[-2::-2] for c in str(2 * int(d))) + sum(map(int, digits[::-2]))
+        return kind == 0 or (13 <= len(digits) <= 19 and doubled % 10 == 0 if kind == 2 else 9 <= len(digits) <= 15)
+
+    rng = random.Random(4)
+    signs = ["@", ".", ".", " ", "-", "+", "_", "(", ")", "a", "b.c", "é", "0", "00", "7", "12", "255", "4111", "1111 1111 1111", "\n", ".1.20", "9.0"]
+    seen = [0] * 4
+    for _ in range(20_000):
+        text = "".join(rng.choices(signs, k=rng.randint(1, 24)))
+        expected = [(k, *m.span()) for k, p in enumerate(patterns) for m in re.finditer(p, text) if counts(k, m[0])]
+        assert personal_data.strict_spans(text) == expected
+        for kind, _, _ in expected:
+            seen[kind] += 1
+    assert min(seen) > 50
+
+
+@pytest.mark.parametrize("text", ["1" * 1_000_000, "0" * 5000 + ".1.1.1", "a" * 500_000 + "@", "a1 " * 200_000, "1.1.1.1 " * 50_000 + "555 123 4567 " * 20_000])
+def test_long_runs_take_linear_time(text):
+    began = time.monotonic()
+    personal_data.proposals(text, personal_data.strict_spans(text))
+    assert time.monotonic() - began < 3
+
+
 def test_estimated_reliability_follows_agreement():
     votes = np.array([[1, 1, 1, -1], [-1, -1, -1, 1], [1, 1, 0, 1], [-1, 0, -1, -1]])
     right = personal_data.estimate(votes, np.array([50, 50, 30, 30]))

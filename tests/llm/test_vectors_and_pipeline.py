@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hourwise.llm import vector_forest
@@ -94,3 +95,28 @@ def test_pipeline_of_no_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, source)
     assert docs.count() == 0
+
+
+def test_pipeline_judges_every_row_by_itself(spark):
+    source = data_dir("sf0.001")
+    docs = spark.read.parquet(os.path.join(source, "documents.parquet"))
+    good = "The quick survey of river towns was made in spring, and nobody had walked that road before us."
+    odd = [
+        (None, good, "alone"),
+        (None, "Nothing at all is known about the second harbour, which the maps of that time leave out.", "other text"),
+        (None, "12 34 56", "no letter"),
+        (7, "Seven ships left at dawn with salt, wool and copper for the markets beyond the northern cape.", "id twice"),
+        (7, "A letter from the same year tells how the bridge was built and who had paid for its stones.", "id twice, other text"),
+        (8, good, "copy"),
+    ]
+    extra = "n_lines int, n_removed int, kept_text string, runs int, row int, key int, doc string"
+    frame = spark.createDataFrame([(i, text, "en", name, len(text), 1, 2, "x", 4, 5, 6, "y") for i, text, name in odd], f"doc_id long, text string, lang string, source string, n_chars long, {extra}")
+    for column in frame.columns[5:]:
+        docs = docs.withColumn(column, F.lit(None).cast(frame.schema[column].dataType))
+    docs = corpus_pipeline.stored(docs.select(*frame.columns).union(frame), "odd_documents")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.stored(stage(spark, docs, source), name)
+        assert docs.columns == frame.columns
+    left = docs.where("kept_text = 'x'").collect()
+    assert {r.source for r in left} - {"alone", "copy"} == {"other text", "id twice", "id twice, other text"}
+    assert len(left) == 4 and all((r.n_lines, r.runs, r.row, r.doc) == (1, 4, 5, "y") for r in left)
