@@ -13,11 +13,14 @@ from hourwise.llm import (
     bloom_model,
     byte_bpe,
     decontamination,
+    filter_audit,
     languages,
     line_runs,
+    merkle,
     minmax_dedup,
     packing,
     personal_data,
+    resharding,
     suffix_trees,
     vector_forest,
 )
@@ -91,3 +94,32 @@ def score_documents(spark: SparkSession, source: str) -> DataFrame:
     held_out = fold("doc_id", 10) == 0
     scores = bloom_model.score_texts(_table(spark, source, "documents"), ~held_out)
     return scores.withColumn("held_out", held_out)
+
+
+def prove_documents(spark: SparkSession, source: str) -> DataFrame:
+    """A proof for every document against a manifest by source, and whether it shows a changed text.
+
+    In one of five documents, picked by a checksum of the id, the capitals A-Z are lower-cased after the
+    manifest was built. Only those whose text this changes must fail.
+    """
+    docs, capitals = _table(spark, source, "documents"), "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    leaf = lambda text: merkle.leaf_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    changed = F.when(fold("doc_id", 5) == 0, leaf(F.translate("text", capitals, capitals.lower())))
+    leaves = docs.select("doc_id", merkle.group_name(F.col("source")).alias("name"), leaf(F.col("text")).alias("digest"), changed.alias("changed"))
+    manifest = merkle.build(leaves, ["doc_id"])
+    found = merkle.prove(manifest, manifest.leaves.select("doc_id", "name", "rank", "changed"))
+    root = merkle.folded(F.coalesce("changed", "leaf"), F.col("path"))
+    found = found.select("doc_id", "leaf", F.col("top").alias("subroot"), "root", merkle.siblings_digest(F.col("path")).alias("proof_sha256"), root.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def audit_filters(spark: SparkSession, source: str) -> DataFrame:
+    """What five filters remove from each source, step by step in all their orders."""
+    return filter_audit.interactions(filter_audit.masks(_table(spark, source, "documents"), _table(spark, source, "labels")))
+
+
+def shard_documents(spark: SparkSession, source: str) -> DataFrame:
+    """All documents moved from the files they lie in to 40 shards of nearly equal bytes."""
+    found = resharding.reshard(_table(spark, source, "documents"), F.col("_metadata.file_path"), 40)
+    none = F.lit(None).cast("int")
+    return found.select("doc_id", "size", F.col("checksum").alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", none.alias("grown_shard"), "was")

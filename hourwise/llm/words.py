@@ -21,7 +21,7 @@ BYTE_BASE = 0x9E3779B97F4A7C15
 WORD_BASE = 0xD6E8FEB86659FD93
 
 # Text bytes that are indexed together; bounds the working memory to about 40 times as much.
-SLAB_BYTES = 2_000_000
+SLAB_BYTES = 500_000
 
 
 def mix(values: np.ndarray) -> np.ndarray:
