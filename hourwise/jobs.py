@@ -21,10 +21,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourwise.plans import analytics, crm, mart, operations, quality, reporting, scans, warehouse_jobs
+from hourwise.plans import analytics, crm, kept_warehouse, mart, operations, quality, reporting, scans, upkeep, usage, warehouse_jobs
 from hourwise.settings import DEFAULT_REPORT_FORMAT, REPORT_FORMATS
 from hourwise.sources.readers import Sources
-from hourwise.streaming import feeds, refresh
+from hourwise.streaming import feeds, refresh, sessions
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -104,6 +104,19 @@ QUERIES: dict[str, Query] = {
     "enrich_left_join": scans.enrich_left_join,
     "newest_first_limit": reporting.user_report,
     "union_all_feeds": quality.seed_telemetry,
+    "fleet_totals": usage.fleet_totals,
+    "client_retention": usage.client_retention,
+    "client_history": usage.client_history,
+    "active_devices_rolling": usage.active_devices_rolling,
+    "errors_before_low_battery": usage.errors_before_low_battery,
+    "unusual_readings": usage.unusual_readings,
+    "erase_departed_users": upkeep.erase_departed_users,
+    "repair_owner_ids": upkeep.repair_owner_ids,
+    "device_sessions": sessions.device_sessions,
+    "silent_device_alarms": sessions.silent_device_alarms,
+    "report_from_warehouse": kept_warehouse.report_from_warehouse,
+    "catch_up_mart": kept_warehouse.catch_up_mart,
+    "crm_edits_to_mart": kept_warehouse.crm_edits_to_mart,
 }
 
 

@@ -22,12 +22,13 @@ import contextlib
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourwise.functions.time import hour_key, month_key
-from hourwise.settings import KEYS
+from hourwise.settings import KEYS, new_output_dir
 from hourwise.sources.schemas import CRM_LATEST, CRM_STAGING, MART, ROLLUP, ddl
 
 STAGING = "crm_staging"
@@ -127,6 +128,33 @@ def create_table(spark: SparkSession, root: str, name: str, columns: str, partit
     return qualified
 
 
+def rewrite_partitions(
+    table: DataFrame, qualified: str, partitions: tuple[str, ...], changed: DataFrame, rewrite: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace the partitions of ``qualified`` that hold ``changed`` rows by what ``rewrite`` makes of them.
+
+    ``table`` is the whole table with its partition columns, and ``changed`` a selection from it. All
+    other partitions keep their files. The new rows are stored first, because a table cannot be
+    overwritten by a query that reads it, and are returned. A run that was stopped can be repeated.
+    """
+    spark = table.sparkSession
+    scratch = new_output_dir(spark, "rewrite_partitions")
+    changed.select(*partitions).distinct().write.mode("errorifexists").parquet(f"{scratch}/partitions")
+    touched = spark.read.parquet(f"{scratch}/partitions")
+    rewrite(table.join(touched, list(partitions), "left_semi").select(*table.columns)).write.mode("errorifexists").parquet(f"{scratch}/rows")
+    rows = spark.read.schema(table.schema).parquet(f"{scratch}/rows")
+    columns = ", ".join(partitions)
+    with spread_small_writes(spark):
+        spread = rows.hint("rebalance", *map(F.col, partitions)).sortWithinPartitions(*partitions, *KEYS)
+        insert_rows(spread, f"INSERT OVERWRITE TABLE {qualified} PARTITION ({columns}) SELECT * FROM {{rows}}", dynamic=True)
+    # A partition that lost all its rows is not overwritten by the above.
+    values = ", ".join(f"`{c}`" for c in table.columns if c not in partitions)
+    for row in touched.join(rows, list(partitions), "left_anti").collect():
+        spec = ", ".join(f"{name}={row[name]}" for name in partitions)
+        insert_rows(rows.where("false"), f"INSERT OVERWRITE TABLE {qualified} PARTITION ({spec}) SELECT {values} FROM {{rows}}")
+    return rows
+
+
 def window_partition(start: dt.datetime) -> tuple[int, int]:
     """``(period_month, period_hour)`` of a window starting at ``start``."""
     return start.year * 100 + start.month, int(start.strftime("%Y%m%d%H"))
@@ -181,6 +209,10 @@ class Warehouse:
         schema, _ = _LAYOUT[table]
         return df.select(*schema.fieldNames())
 
+    def partitions(self, table: str) -> tuple[str, ...]:
+        """Names of the partition columns of ``table``."""
+        return _LAYOUT[table][1]
+
     def partition_values(self, table: str, column: str) -> list[int]:
         """Values of a partition column in the table's partitions (catalog metadata)."""
         self.spark.catalog.refreshTable(self.name(table))
