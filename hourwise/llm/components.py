@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.llm.storage import stored
+from hourwise.llm.storage import BROADCAST_ROWS, stored
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -19,14 +19,16 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     pairs = stored(pairs.where(F.col(left).isNotNull() & F.col(right).isNotNull() & (F.col("hi") > F.col("lo"))).distinct(), "components")
     seen = _fingerprint(pairs)
     while seen[0]:
+        # A node may have most of the links, so the table of nodes is sent to them while it is small.
+        side = F.broadcast if 2 * seen[0] <= BROADCAST_ROWS else lambda nodes: nodes
         both = pairs.select(F.col("hi").alias("node"), F.col("lo").alias("other")).union(
             pairs.select(F.col("lo").alias("node"), F.col("hi").alias("other"))
         )
         lowest = both.groupBy("node").agg(F.min("other").alias("m")).select("node", F.least("node", "m").alias("m"))
-        large = both.where("other > node").join(lowest, "node").select(F.col("other").alias("hi"), F.col("m").alias("lo"))
+        large = both.where("other > node").join(side(lowest), "node").select(F.col("other").alias("hi"), F.col("m").alias("lo"))
         large = large.distinct()
         lowest = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        small = large.join(lowest, "hi").where("lo > m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+        small = large.join(side(lowest), "hi").where("lo > m").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
         pairs = stored(small.union(lowest.select("hi", F.col("m").alias("lo"))).distinct(), "components")
         last, seen = seen, _fingerprint(pairs)
         if seen == last:

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourwise.llm.storage import stored
+from hourwise.llm.storage import small_side, stored
 
 MIN_LINES = 2
 # A single line of this many characters is a run as well.
@@ -31,7 +31,7 @@ def _ranked(suffixes: DataFrame, *keys: str) -> DataFrame:
     repeated = suffixes.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1").select(*keys)
     order = stored(repeated.orderBy(*keys).withColumn("place", F.monotonically_increasing_id()), "line_ranks")
     others = [c for c in suffixes.columns if c not in keys]
-    return stored(suffixes.join(order, list(keys)).select(*others, F.col("place").alias("rank")), "line_ranks")
+    return stored(suffixes.join(small_side(order), list(keys)).select(*others, F.col("place").alias("rank")), "line_ranks")
 
 
 def _doubled(ranks: DataFrame, step: int) -> DataFrame:
@@ -43,7 +43,7 @@ def _doubled(ranks: DataFrame, step: int) -> DataFrame:
 def _later(ranks: DataFrame, depth: int) -> DataFrame:
     """(id, pos, stop) of every run of ``depth`` lines but the first of its rank."""
     first = ranks.groupBy("rank").agg(F.min(F.struct("id", "pos")).alias("first"))
-    later = ranks.join(first, "rank").where(F.struct("id", "pos") > F.col("first"))
+    later = ranks.join(small_side(stored(first, "line_ranks")), "rank").where(F.struct("id", "pos") > F.col("first"))
     return later.select("id", "pos", (F.col("pos") + depth).alias("stop"))
 
 

@@ -76,7 +76,7 @@ def build(rows: DataFrame, order: list[str]) -> Manifest:
     upper, root = _tree(groups.select(F.col("all").alias("name"), "rank", "of", "digest"))
     records = [frame.groupBy("digest").agg(F.first("children").alias("children")) for frame in records + upper]
     empty = rows.sparkSession.createDataFrame([], "digest string, children array<string>")
-    return Manifest(leaves, reduce(DataFrame.union, records, empty), groups.drop("all", "of"), root)
+    return Manifest(leaves, stored(reduce(DataFrame.union, records, empty), "merkle"), groups.drop("all", "of"), root)
 
 
 def _siblings(children: Column, digit: Column) -> Column:

@@ -62,7 +62,8 @@ def _splitter(window: int, groups: int):
             later = np.zeros(len(key), bool)
             later[order] = own > own[np.flatnonzero(runs)][np.cumsum(runs) - 1]
             group = (key % U64(groups)).astype(np.int32)
-            group[later] = -1 - group[later]
+            # Repeats that are certain are dealt out by document, so a common passage fills no group.
+            group[later] = -1 - (mix(ids[text[later]].astype(U64)) % U64(groups)).astype(np.int32)
             order = np.argsort(group.astype(np.int16) if groups < 32_000 else group, kind="stable")
             group, text, word, key = group[order], text[order], word[order], key[order]
             edges = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
@@ -71,7 +72,7 @@ def _splitter(window: int, groups: int):
                 sure = bool(group[a] < 0)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array([-1 - group[a] if sure else group[a]], pa.int32()),
+                        pa.array([groups - 1 - group[a] if sure else group[a]], pa.int32()),
                         pa.array([None if sure else key[a:b].tobytes()], pa.binary()),
                         _lists(ids[text[a:b]][new], np.zeros(1)),
                         _lists(np.diff(np.append(new, b - a)).astype(np.int32), np.zeros(1)),
