@@ -30,14 +30,13 @@ def load_grid(snapshots: DataFrame) -> DataFrame:
 def load_as_of(facts: DataFrame, loads: DataFrame, time_col: str) -> DataFrame:
     """Add ``as_of_load``: the last load staged at or before ``time_col``.
 
-    ``loads`` has one row per load (weekly extracts), so the range
-    condition is evaluated against a handful of rows per fact.
+    Each distinct time takes the last load before it in one pass over both in order; there are as many
+    of them as builds and loads, not as facts.
     """
-    picked = loads.select(F.col("load_order").alias("_l"), F.col("loaded_at").alias("_at"))
-    times = facts.select(time_col).distinct()
-    mapping = times.join(picked, F.col("_at") <= F.col(time_col), "left").groupBy(time_col).agg(
-        F.max("_l").alias("as_of_load")
-    )
+    times = facts.select(F.col(time_col).alias("_at"), F.lit(None).cast("int").alias("_l")).distinct()
+    both = times.union(loads.select(F.col("loaded_at").alias("_at"), F.col("load_order").alias("_l")))
+    last = F.max("_l").over(Window.orderBy("_at"))  # rows of the same time see each other
+    mapping = both.select("_at", "_l", last.alias("as_of_load")).where("_l is null").select(F.col("_at").alias(time_col), "as_of_load")
     return facts.join(mapping, time_col, "left")
 
 
@@ -63,10 +62,6 @@ def records_by_load(snapshots: DataFrame, keys: tuple[str, ...] = KEYS) -> DataF
         F.max("_v").over(by_load.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_best"),
         F.lead("load_order").over(by_load).alias("_next"),
     )
-    loads = grid.select(F.col("load_order").alias("as_of_load"))
-    spread = running.join(
-        loads,
-        (F.col("as_of_load") >= F.col("load_order"))
-        & (F.col("_next").isNull() | (F.col("as_of_load") < F.col("_next"))),
-    )
+    end = F.coalesce(F.col("_next") - 1, grid.select(F.max("load_order")).scalar())
+    spread = running.withColumn("as_of_load", F.explode(F.sequence("load_order", end)))
     return spread.select(*keys, "as_of_load", *[F.col(f"_best.{a}").alias(a) for a in ATTRIBUTES])

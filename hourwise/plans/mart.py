@@ -67,16 +67,15 @@ def mart_from_sources(src: Sources) -> DataFrame:
     return mart_frame(src.events(), latest_crm_of(src.crm_snapshots(), src.crm_users()))
 
 
-def staged_load(current: DataFrame, staging: DataFrame, loaded_at: dt.datetime) -> DataFrame:
-    """The current CRM as the next staging load.
+def staged_load(current: DataFrame, load_seq: int, loaded_at: dt.datetime) -> DataFrame:
+    """The current CRM as the staging load ``load_seq``.
 
     Ids and names are kept exactly; a null email or country becomes '' and
     ``updated_at`` is truncated to whole seconds, as the staging table
-    stores them.  ``load_seq`` is one above the greatest staged load.
+    stores them.
     """
-    last = staging.select(F.max("load_seq")).scalar()
     return current.select(
-        (F.coalesce(last, F.lit(0)) + F.lit(1)).cast("long").alias("load_seq"),
+        F.lit(load_seq).cast("long").alias("load_seq"),
         ntz(loaded_at).alias("loaded_at"),
         "user_id",
         "prosthesis_id",
@@ -122,8 +121,12 @@ def staging_crm(warehouse: Warehouse) -> DataFrame:
 
 
 def stage_crm(warehouse: Warehouse, current: DataFrame, loaded_at: dt.datetime) -> None:
-    """Append the current CRM to staging as a new load; empty adds nothing."""
-    warehouse.append_load(staged_load(current, warehouse.read(STAGING), loaded_at))
+    """Append the current CRM to staging as a new load; empty adds nothing.
+
+    The load's number follows from the list of partitions, so no earlier load is read.
+    """
+    last = max(warehouse.partition_values(STAGING, "load_seq"), default=0)
+    warehouse.append_load(staged_load(current, last + 1, loaded_at))
 
 
 def import_crm_history(warehouse: Warehouse, snapshots: DataFrame) -> None:

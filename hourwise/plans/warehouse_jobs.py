@@ -39,14 +39,14 @@ from hourwise.sources.tables import MART_TABLE, STAGING, Warehouse, check_aligne
 def open_warehouse(src: Sources, root: str) -> tuple[Warehouse, EventStore]:
     """The warehouse below ``root`` with all delivered events in its event store.
 
-    Events that are stored already are skipped.  Earlier CRM extracts are
+    Only deliveries since the last call are read.  Earlier CRM extracts are
     loaded only while nothing is staged.
     """
     warehouse = Warehouse(src.spark, root).ensure_tables()
     if not warehouse.partition_values(STAGING, "load_seq"):
         import_crm_history(warehouse, src.crm_snapshots())
     store = EventStore(src.spark, root).ensure()
-    store.load(src.events())
+    store.load_new(src.events())
     return warehouse, store
 
 

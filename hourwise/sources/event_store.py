@@ -19,6 +19,9 @@ from hourwise.sources.tables import create_table, database_for, fresh_table, ins
 
 EVENT_COLUMNS = TELEMETRY_EVENTS.fieldNames()
 
+# How far a load goes back before the last delivery that an earlier one read.
+OVERLAP = dt.timedelta(hours=1)
+
 
 class EventStore:
     """A Parquet table of events partitioned by ``event_month`` (``yyyyMM``)
@@ -95,6 +98,28 @@ class EventStore:
             f"INSERT INTO TABLE {self.table} SELECT * FROM {{rows}}",
         )
 
+    def load_new(self, delivered: DataFrame) -> DataFrame:
+        """Load the deliveries that arrived since the last call; return what was read.
+
+        How far earlier calls came is kept beside the events. Deliveries from up to ``OVERLAP`` before that are
+        read once more, for those that were under way; the check of stored ids skips them. The
+        filter on the arrival time reaches the scan, so files of older deliveries are left out.
+        """
+        marks = f"{database_for(self.root)}.{self.name}_read_upto"
+        create_table(self.spark, self.root, f"{self.name}_read_upto", "read_upto timestamp_ntz, part int", ("part",))
+        upto = fresh_table(self.spark, marks).agg(F.max("read_upto")).first()[0]
+        arrived = F.col("received_at")
+        if upto is not None:
+            delivered = delivered.where(arrived.isNull() | (arrived >= ntz(upto - OVERLAP)))
+        newest = delivered.agg(F.max("received_at")).first()[0]
+        if newest is not None:  # what arrives during the load is left for the next call
+            delivered = delivered.where(arrived.isNull() | (arrived <= ntz(newest)))
+        self.load(delivered)
+        if newest is not None:
+            mark = self.spark.range(1).select(ntz(newest).alias("read_upto"))
+            insert_rows(mark, f"INSERT OVERWRITE TABLE {marks} PARTITION (part=0) SELECT * FROM {{rows}}")
+        return delivered
+
     def load_batch(self, delivered: DataFrame, batch_id: int) -> DataFrame:
         """Load a stream batch and return all the events that it brought.
 

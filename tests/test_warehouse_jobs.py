@@ -14,6 +14,7 @@ from hourwise.jobs import main
 from hourwise.operators.rollup import rollup_periods
 from hourwise.plans import analytics, mart, operations, quality, reporting, warehouse_jobs
 from hourwise.settings import new_output_dir
+from hourwise.sources.event_store import EventStore
 from hourwise.sources.export import row_lines
 from hourwise.sources.readers import Sources
 from hourwise.sources.tables import LATEST, MART_TABLE, ROLLUP_TABLE, Warehouse, session_conf
@@ -66,6 +67,23 @@ def test_unaligned_hour_changes_nothing(spark, edge_source):
     assert sorted(map(tuple, Warehouse(spark, root).read(MART_TABLE).collect())) == sorted(map(tuple, before))
 
 
+def test_the_next_run_reads_only_new_deliveries(spark, monkeypatch):
+    read = []
+    load = EventStore.load
+    monkeypatch.setattr(EventStore, "load", lambda self, rows, *batch: (read.append(sorted(r.event_id for r in rows.collect())), load(self, rows, *batch)))
+    first = [event(k, f"2024-01-31 {k:02d}:10", "a", "d1", "other", 1.0, 1.0, 50) for k in range(10)]
+    late = event(90, "2024-01-31 01:20", "a", "d1", "error", 1.0, 1.0, 50, received="2024-01-31 10:30")
+    source = write_sources(spark, {"telemetry_events": first})
+    root = new_output_dir(spark, "test-new-deliveries")
+    warehouse_jobs.run_windows(Sources(spark, source), root, ["2024-01-31 01:00"])
+    later = write_sources(spark, {"telemetry_events": [*first, late, event(91, "2024-01-31 10:20", "a", "d1", "other", 1.0, 1.0, 50)]})
+    mart = warehouse_jobs.run_windows(Sources(spark, later), root, ["2024-01-31 10:00", "2024-01-31 01:00"])
+    assert read == [list(range(10)), [8, 9, 90, 91]]
+    assert {r.period_start.hour: r.telemetry_events_count for r in mart.collect()} == {1: 2, 10: 1}
+    filtered = plan_of(Sources(spark, later).events().where("received_at is null or received_at >= timestamp_ntz'2024-01-31 09:00:00'"))
+    assert "received_at" in filtered.split("PushedFilters")[1].split("ReadSchema")[0]
+
+
 def test_later_load_is_merged_with_kept_versions_only(spark, edge_source):
     warehouse, _ = warehouse_jobs.open_warehouse(Sources(spark, edge_source), new_output_dir(spark, "test-latest"))
     assert mart.keep_latest_crm(warehouse) == 3
