@@ -17,6 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourwise.llm.storage import BROADCAST_ROWS
 from hourwise.llm.words import tidy
 
 UNKNOWN = "und"
@@ -55,10 +56,12 @@ def train(docs: DataFrame, usable: Column, id_col: str = "doc_id", text_col: str
         F.col(lang_col).cast("string").alias("lang"), F.substring(text_col, 1, SAMPLE_CHARS).alias("text"), F.xxhash64(id_col, text_col).alias("order")
     ).where("lang is not null and text is not null")
     sizes = rows.groupBy("lang").agg(F.count("*").alias("n_rows"))
-    share = min(1.0, FULL_LANGUAGES / max(1, sizes.count()))
+    n_languages = sizes.count()
+    share = min(1.0, FULL_LANGUAGES / max(1, n_languages))
     documents = max(1, int(SAMPLE_DOCUMENTS * share))
     # Of evenly spread hashes, twice as many as needed lie below this share; no others are shuffled.
     place = F.col("order") / F.lit(2.0**64) + 0.5
+    sizes = F.broadcast(sizes) if n_languages <= BROADCAST_ROWS else sizes
     near = rows.join(sizes, "lang").where(place * F.col("n_rows") <= 2 * documents + 20)
     picked = near.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("order", "text"))).where(F.col("n") <= documents)
     lines: dict[str, dict[bytes, None]] = {}
