@@ -248,6 +248,7 @@ def _encoding(rank_data, release: bool) -> Callable[[Iterator[pa.RecordBatch]],
                 gc.freeze()  # what the encoder remembers need not be searched for garbage
                 counts = pa.array([len(x) // 4 for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), counts, pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"])
+                pa.default_memory_pool().release_unused()  # what was written needs no room beside the states
         if release:
             del encoder
             encoder_of.cache_clear()
