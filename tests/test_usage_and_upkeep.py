@@ -12,7 +12,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourwise.plans import upkeep, usage
-from hourwise.settings import new_output_dir
 from hourwise.sources.append_table import AppendTable
 from hourwise.sources.event_store import EventStore
 from hourwise.sources.readers import Sources
