@@ -21,7 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourwise.plans import analytics, crm, kept_warehouse, mart, operations, quality, reporting, scans, upkeep, usage, warehouse_jobs
+from hourwise.plans import analytics, client_data, crm, forecast, kept_warehouse, mart, operations, quality, reporting, scans, upkeep, usage, warehouse_jobs
 from hourwise.settings import DEFAULT_REPORT_FORMAT, REPORT_FORMATS
 from hourwise.sources.readers import Sources
 from hourwise.streaming import feeds, refresh, sessions
@@ -117,6 +117,8 @@ QUERIES: dict[str, Query] = {
     "report_from_warehouse": kept_warehouse.report_from_warehouse,
     "catch_up_mart": kept_warehouse.catch_up_mart,
     "crm_edits_to_mart": kept_warehouse.crm_edits_to_mart,
+    "battery_forecast": forecast.battery_forecast,
+    "export_client_data": client_data.export_client_data,
 }
 
 
