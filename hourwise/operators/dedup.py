@@ -44,14 +44,33 @@ def canonical_events(events: DataFrame) -> DataFrame:
     return _first_per(events, ["event_id"], order)
 
 
+# Size of the bitmap of event ids: so many words of 64 bits, at most 16 MB for every executor.
+_ID_WORDS = 1 << 20
+
+
+def _id_bit(event_id: Column) -> tuple[Column, Column]:
+    """(word, the word with only the id's bit set) of the bitmap."""
+    hashed = F.xxhash64(event_id)
+    bit = F.shiftrightunsigned(hashed, 58).cast("int")
+    return F.pmod(hashed, F.lit(_ID_WORDS)), F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+
+
 def deliveries_of(events: DataFrame, user_id: str) -> DataFrame:
     """All copies of the events that name ``user_id`` in at least one copy.
 
     Deduplicating these rows keeps the same copies of the user's events as
-    deduplicating the whole table, without sorting everyone else's.
+    deduplicating the whole table, without sorting everyone else's.  Other
+    users' rows are first checked against a bitmap of the user's event ids, so
+    few of them are shuffled: 7 % at 5 million events of the user, half at 50
+    million.  The stored mart answers for users with still more.
     """
-    ids = events.where(F.col("user_id") == F.lit(user_id)).select("event_id").distinct()
-    return events.join(ids, "event_id", "left_semi")
+    theirs = F.col("user_id").eqNullSafe(F.lit(user_id))
+    own, others = events.where(theirs), events.where(~theirs)
+    word, bit = _id_bit(F.col("event_id"))
+    bitmap = own.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    maybe = others.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+    ids = own.select(F.col("event_id").alias("_id")).distinct()
+    return own.unionByName(maybe.join(ids, F.col("event_id").eqNullSafe(F.col("_id")), "left_semi"))
 
 
 def crm_versions(snapshots: DataFrame, current: DataFrame | None = None) -> DataFrame:
