@@ -1,38 +1,36 @@
 """Scoring text with an n-gram model held in log-frequency Bloom filters.
 
 A filter stores each n-gram once per doubling of its count, so that repeated probes give the count's
-size class. The filters hold every n-gram of the training texts, however rare, and grow with their
-number. They go to every worker whole.
+size class. The filters hold every n-gram of the training texts, however rare, and so grow with the
+corpus. They are cut into segments by the n-grams' fingerprints, and each segment stays in the task
+that fills it. Documents are taken together in chunks: a chunk asks every segment once for each of
+its distinct n-grams, and gets back one byte for it.
 
 The text's probability is that of its single tokens, from exact counts, times how much more or less
-likely each token is after the one before it, from the filters. Exact counts of frequent words go to
-the workers too. Those of all other words stay where they were shuffled to: each word's group adds up
-its part of every document's score.
+likely each token is after the one before it, from the filters.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.llm.words import U64, Words, gathered, index_words, mix, slabs
+from hourwise.llm.storage import stored
+from hourwise.llm.words import U64, Words, give_back, index_words, mix, slabs
 
 SMOOTHING = 0.1
-# Words with at least one in this many tokens have their counts sent to the workers.
-MAX_FREQUENT = 500_000
 # Weight of the token before in the model.
 CONTEXT_WEIGHT = 0.2
 # At least; a segment's size is the next power of two. Gives at most 2 to 3 % false answers.
 BITS_PER_ENTRY = 8
 PROBES = 4
+# Text of the documents of one chunk, and of the n-grams of one segment.
 CHUNK_BYTES = 12_000_000
-GROUP_BYTES = 24_000_000
+SEGMENT_BYTES = 24_000_000
 
 _END = mix(np.array([0x454E44], U64))
 
@@ -43,251 +41,159 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, ends, _END[0]), words.first + np.arange(len(words.first))
 
 
-def _bigrams(tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Fingerprint of each token with the one before it; 0 before a text."""
-    before = np.concatenate([[U64(0)], tokens[:-1]])
-    before[first[:-1]] = 0
-    return mix(before * U64(3) + tokens)
+def _pairs(tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(tokens that follow another one in their text, fingerprints of each with that one)."""
+    after = np.ones(len(tokens), bool)
+    after[first[:-1]] = False
+    at = np.flatnonzero(after)
+    return at, mix(tokens[at - 1] * U64(3) + tokens[at])
 
 
-def _counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
-    """Distinct keys in order, their numbers and, if given, the sums of their weights."""
+def _counted(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, and the sums of their weights."""
+    if not len(keys):
+        return keys, weights.astype(np.int64)
     order = np.argsort(keys)
-    new = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]])) if len(keys) else np.zeros(0, np.int64)
-    counts = np.diff(np.append(new, len(keys)))
-    return (keys[order][new], counts) if weights is None else (keys[order][new], counts, np.add.reduceat(weights[order], new) if len(new) else counts)
+    keys = keys[order]
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[new], np.add.reduceat(weights[order].astype(np.int64), new)
 
 
-def _by_part(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-    part = (keys % U64(parts)).astype(np.int16 if parts < 32_000 else np.int64)
-    order = np.argsort(part, kind="stable")
-    edges = np.searchsorted(part[order], np.arange(parts + 1))
-    for k in range(parts):
-        if edges[k] < edges[k + 1]:
-            yield k, order[edges[k] : edges[k + 1]]
+def _packed(keys: np.ndarray) -> bytes:
+    """Keys in order as their distances, byte by byte, so that the shuffle drops the empty upper bytes."""
+    return np.diff(keys, prepend=U64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-_COUNTS = "part int, bigram boolean, keys binary, counts binary, learnt binary"
-
-
-def _counter(parts: int):
-    """Per task: distinct words of all texts, and bigrams of the training texts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in gathered(batches, "text", CHUNK_BYTES):
-            texts, training = table.column("text").combine_chunks(), table.column("training").to_numpy()
-            singles, learnt, doubles = [], [], []
-            for row, stop in slabs(texts):
-                tokens, first = _tokens(index_words(texts.slice(row, stop - row), lower=True))
-                own = np.repeat(training[row:stop], np.diff(first))
-                singles.append(tokens), learnt.append(own), doubles.append(_bigrams(tokens, first)[own])
-            keys, counts, known = _counted(np.concatenate(singles), np.concatenate(learnt).astype(np.int64))
-            pairs, pair_counts = _counted(np.concatenate(doubles))
-            for bigram, keys, counts, known in ((False, keys, counts, known), (True, pairs, pair_counts, pair_counts[:0])):
-                for part, own in _by_part(keys, parts):
-                    data = (keys[own], counts[own].astype("<u4"), known[own].astype("<u4") if len(known) else known)
-                    columns = [pa.array([part], pa.int32()), pa.array([bigram]), *(pa.array([x.tobytes()], pa.binary()) for x in data)]
-                    yield pa.RecordBatch.from_arrays(columns, ["part", "bigram", "keys", "counts", "learnt"])
-
-    return count
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(U64).ravel(), dtype=U64)
 
 
 def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in column])
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(x.as_buffer(), kind) for x in column)])
 
 
-@dataclass
 class _Filter:
-    """A Bloom filter in segments; an n-gram's bits all lie in its own segment."""
-
-    data: np.ndarray
-    start: np.ndarray  # first bit of each segment
-    bits: np.ndarray  # per segment, a power of two
-
-    @classmethod
-    def of(cls, segments: list[np.ndarray]) -> _Filter:
-        bits = np.array([8 * len(x) for x in segments], U64)
-        return cls(np.concatenate(segments), np.cumsum(bits, dtype=U64) - bits, bits)
-
-    def _places(self, keys: np.ndarray, level: np.ndarray) -> Iterator[np.ndarray]:
-        part = (keys % U64(len(self.bits))).astype(np.int64)
-        start, last = self.start[part], self.bits[part] - U64(1)
-        spread = mix(keys + level.astype(U64) * U64(0x9E3779B97F4A7C15))
-        step = (spread >> U64(32)) | U64(1)
+    """One segment of a log-frequency Bloom filter."""
+
+    def __init__(self, entries: int):
+        self.data = np.zeros(max(1, (1 << (max(1, BITS_PER_ENTRY * entries) - 1).bit_length()) // 8), np.uint8)
+
+    def _places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
+        spread = mix(keys + U64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
+        step, last = (spread >> U64(32)) | U64(1), U64(8 * len(self.data) - 1)
         for k in range(PROBES):
-            yield start + ((spread + U64(k) * step) & last)
+            yield (spread + U64(k) * step) & last
 
-    def add(self, keys: np.ndarray, level: np.ndarray) -> None:
+    def add(self, keys: np.ndarray, level: int) -> None:
         for at in self._places(keys, level):
             np.bitwise_or.at(self.data, (at >> U64(3)).astype(np.int64), np.uint8(1) << (at & U64(7)).astype(np.uint8))
 
-    def has(self, keys: np.ndarray, level: np.ndarray) -> np.ndarray:
-        left = np.arange(len(keys))
+    def has(self, keys: np.ndarray, level: int) -> np.ndarray:
+        found = np.ones(len(keys), bool)
         for at in self._places(keys, level):
-            at = at[left]
-            left = left[(self.data[(at >> U64(3)).astype(np.int64)] >> (at & U64(7)).astype(np.uint8)) & 1 == 1]
-        found = np.zeros(len(keys), bool)
-        found[left] = True
+            found &= (self.data[(at >> U64(3)).astype(np.int64)] >> (at & U64(7)).astype(np.uint8)) & 1 == 1
         return found
 
-    def level(self, keys: np.ndarray, most: int) -> np.ndarray:
+    def levels(self, keys: np.ndarray, most: int) -> np.ndarray:
         """Size class of each n-gram, 0 if absent: the last of its levels that the filter has."""
-        out = np.zeros(len(keys), np.int64)
-        left = np.arange(len(keys))
+        out, left = np.zeros(len(keys), np.uint8), np.arange(len(keys))
         for level in range(1, most + 1):
-            left = left[self.has(keys[left], np.full(len(left), level))]
-            if not len(left):
-                break
+            left = left[self.has(keys[left], level)]
             out[left] = level
         return out
 
 
-def _segmenter(frequent: float):
-    """Add up the counts of one part: its filter segment, frequent words and totals."""
-
-    def segment(table: pa.Table) -> pa.Table:
-        keys, counts = _joined(table.column("keys"), U64), _joined(table.column("counts"), "<u4").astype(np.int64)
-        part, bigram = table.column("part")[0].as_py(), table.column("bigram")[0].as_py()
-        learnt = counts if bigram else _joined(table.column("learnt"), "<u4").astype(np.int64)
-        order = np.argsort(keys)
-        new = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
-        keys, counts, learnt = keys[order][new], np.add.reduceat(counts[order], new), np.add.reduceat(learnt[order], new)
-        held = learnt > 0
-        levels = np.floor(np.log2(learnt[held])).astype(np.int64) + 1
-        # The segment is filled on its own, as if it were the only one.
-        bits = 1 << (max(1, BITS_PER_ENTRY * int(levels.sum())) - 1).bit_length()
-        own = _Filter.of([np.zeros(max(1, bits // 8), np.uint8)])
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            own.add(keys[held][levels >= level], np.full((levels >= level).sum(), level))
-        often = np.zeros(len(keys), bool) if bigram else counts >= frequent
-        return pa.table(
-            {
-                "part": pa.array([part], pa.int32()),
-                "bigram": [bigram],
-                "distinct": pa.array([0 if bigram else int((learnt > 0).sum())], pa.int64()),
-                "bits": pa.array([own.data.tobytes()], pa.binary()),
-                "frequent": pa.array([keys[often].tobytes()], pa.binary()),
-                "learnt": pa.array([learnt[often].astype("<i8").tobytes()], pa.binary()),
-                "levels": pa.array([int(levels.max(initial=0))], pa.int32()),
-            }
-        )
-
-    return segment
-
-
-@dataclass
-class _Model:
-    frequent: np.ndarray
-    learnt: np.ndarray
-    single: _Filter
-    double: _Filter
-    levels: int
-    tokens: int
-
-    def context(self, tokens: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """log10 of what the token before changes in the probability of each token."""
-        pairs = _bigrams(tokens, first)
-        after = np.concatenate([[False], np.ones(max(0, len(tokens) - 1), bool)])
-        after[first[:-1]] = False
-        factor = np.where(after, 1 - CONTEXT_WEIGHT, 1.0)
-        at = np.flatnonzero(after)
-        level = self.double.level(pairs[at], self.levels)
-        at, level = at[level > 0], level[level > 0]
-        # Both words of a known pair are known themselves; each distinct one is probed once.
-        words, place = np.unique(np.concatenate([tokens[at], tokens[at - 1]]), return_inverse=True)
-        share = np.exp2(np.maximum(self.single.level(words, self.levels), 1) - 0.5)[place]
-        own, before = share[: len(at)] / self.tokens, share[len(at) :]
-        chance = np.minimum(np.exp2(level - 0.5) / before, 1.0)
-        factor[at] += CONTEXT_WEIGHT * chance / own
-        return np.log10(factor)
-
-
-def _scorer(model, parts: int):
-    """Per task: each text's frequent words and context at once, its other words to their groups."""
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: _Model = model.value
-        for table in gathered(batches, "text", CHUNK_BYTES):
-            ids, training = table.column("id").to_numpy(), table.column("training").to_numpy()
-            texts = table.column("text").combine_chunks()
-            sums, rare = [], []
-            for row, stop in slabs(texts):
-                tokens, first = _tokens(index_words(texts.slice(row, stop - row), lower=True))
-                text = np.repeat(np.arange(stop - row), np.diff(first))
-                at = np.minimum(np.searchsorted(held.frequent, tokens), max(0, len(held.frequent) - 1))
-                often = held.frequent[at] == tokens if len(held.frequent) else np.zeros(len(tokens), bool)
-                count = np.where(often, held.learnt[at] if len(held.frequent) else 0, 0)
-                base = np.where(often, np.log10(count + SMOOTHING), 0)
-                add = lambda values: np.add.reduceat(values, first[:-1])
-                sums.append((np.diff(first), add((count > 0).astype(np.int64)), add(base), add(held.context(tokens, first))))
-                rare.append((tokens[~often], (text[~often] + row).astype(np.int32)))
-            columns = [np.concatenate(x) for x in zip(*sums)]
-            yield _block(int(ids[0]) % parts, None, ids, training, [c.astype(k) for c, k in zip(columns, _SUM_KINDS)])
-            tokens, text = (np.concatenate(x) for x in zip(*rare))
-            for part, own in _by_part(tokens, parts):
-                yield _block(part, tokens[own], ids[text[own]], training[text[own]], [])
-
-    return score
-
-
-def _block(part: int, keys: np.ndarray | None, ids: np.ndarray, training: np.ndarray, sums: list[np.ndarray]) -> pa.RecordBatch:
-    """Ids stand once for each stretch of equal ones."""
-    new = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if keys is not None else np.arange(len(ids))
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([part], pa.int32()),
-            pa.array([None if keys is None else keys.tobytes()], pa.binary()),
-            pa.array([ids[new].astype("<i8").tobytes()], pa.binary()),
-            pa.array([np.diff(np.append(new, len(ids))).astype("<u4").tobytes()], pa.binary()),
-            pa.array([training[new].tobytes()], pa.binary()),
-            pa.array([[x.tobytes() for x in sums]], pa.list_(pa.binary())),
-        ],
-        ["part", "keys", "ids", "runs", "training", "sums"],
+def _token_slabs(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first text, text after the last, tokens, first token of each text) of some texts at a time."""
+    for row, stop in slabs(texts):
+        yield row, stop, *_tokens(index_words(texts.slice(row, stop - row), lower=True))
+
+
+def _asker(segments: int):
+    """The distinct n-grams of a chunk for each segment, with their counts in its training texts."""
+    edges = np.array([k * (1 << 64) // segments for k in range(segments)], U64)
+
+    def ask(table: pa.Table) -> pa.Table:
+        give_back()  # what the chunk before needed
+        training, found = table.column("training").to_numpy(), ([], [])
+        for row, stop, tokens, first in _token_slabs(table.column("text").combine_chunks()):
+            learnt = np.repeat(training[row:stop], np.diff(first))
+            at, pairs = _pairs(tokens, first)
+            found[0].append(_counted(tokens, learnt))
+            found[1].append(_counted(pairs, learnt[at]))
+        rows = []
+        for pair, parts in enumerate(found):
+            keys, learnt = _counted(*map(np.concatenate, zip(*parts)))
+            bounds = np.append(np.searchsorted(keys, edges), len(keys))
+            for segment in np.flatnonzero(np.diff(bounds)):
+                own = slice(bounds[segment], bounds[segment + 1])
+                rows.append((segment, bool(pair), _packed(keys[own]), learnt[own].astype("<u4").tobytes()))
+        columns = [pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), pa.bool_(), pa.binary(), pa.binary()))]
+        chunk = pa.array(np.full(len(rows), table.column("chunk")[0].as_py()), pa.int64())
+        return pa.Table.from_arrays([chunk, *columns], ["chunk", "segment", "pair", "keys", "learnt"])
+
+    return ask
+
+
+def _answer(table: pa.Table) -> pa.Table:
+    """Fill one segment from all chunks, and look up the n-grams of each; single words get exact counts too."""
+    give_back()
+    asked = [_unpacked(x.as_buffer()) for x in table.column("keys")]
+    keys, counts = _counted(np.concatenate(asked), _joined(table.column("learnt"), "<u4"))
+    held = counts > 0
+    classes = np.zeros(len(keys), np.int64)
+    classes[held] = np.floor(np.log2(counts[held])).astype(np.int64) + 1
+    most = int(classes.max())
+    segment = _Filter(int(classes.sum()))
+    for level in range(1, most + 1):
+        segment.add(keys[classes >= level], level)
+    levels = segment.levels(keys, most)
+    places = [np.searchsorted(keys, own) for own in asked]
+    single = not table.column("pair")[0].as_py()
+    # The totals of the segment stand in its first row.
+    total = lambda n: pa.array([int(n) if single else 0] + [0] * (len(places) - 1), pa.int64())
+    return pa.table(
+        {
+            "chunk": table.column("chunk"),
+            "segment": table.column("segment"),
+            "pair": table.column("pair"),
+            "levels": pa.array([levels[own].tobytes() for own in places], pa.binary()),
+            "counts": pa.array([counts[own].astype("<i8").tobytes() if single else None for own in places], pa.binary()),
+            "n_tokens": total(counts.sum()),
+            "n_distinct": total(held.sum()),
+        }
     )
 
 
-_SUM_KINDS = ("<i8", "<i8", "<f8", "<f8")  # tokens, known ones, base score, context
-
-
-def _summed(ids: np.ndarray, sums: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Add up the rows of equal ids."""
-    order = np.argsort(ids, kind="stable")
-    ids = ids[order]
-    new = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]]))
-    return ids[new], [np.add.reduceat(x[order], new) for x in sums]
-
+def _scorer(train_tokens: int):
+    """(id, n_tokens, n_known, base, context) of the documents of a chunk, from the answers it got."""
+
+    def score(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        give_back()
+        answers = answers.sort_by("segment")
+        pair = answers.column("pair").to_numpy()
+        levels, pair_levels = (_joined(answers.column("levels").filter(pa.array(own)), np.uint8) for own in (~pair, pair))
+        counts = _joined(answers.column("counts").filter(pa.array(~pair)), "<i8")
+        # The answers are in the order of the distinct n-grams.
+        held = [(*_pairs(tokens, first), tokens, first) for _, _, tokens, first in _token_slabs(docs.column("text").combine_chunks())]
+        words = np.unique(np.concatenate([np.unique(tokens) for _, _, tokens, _ in held]))
+        pairs = np.unique(np.concatenate([np.unique(own) for _, own, _, _ in held]))
+        sums = []
+        for at, own, tokens, first in held:
+            place = np.searchsorted(words, tokens)
+            count = counts[place]
+            level = pair_levels[np.searchsorted(pairs, own)].astype(np.float64)
+            factor = np.ones(len(tokens))
+            factor[at] = 1 - CONTEXT_WEIGHT
+            at, level = at[level > 0], level[level > 0]
+            share = np.exp2(np.maximum(levels[place], 1) - 0.5)
+            factor[at] += CONTEXT_WEIGHT * np.minimum(np.exp2(level - 0.5) / share[at - 1], 1.0) * train_tokens / share[at]
+            values = ((count > 0).astype(np.int64), np.log10(count + SMOOTHING), np.log10(factor))
+            sums.append((np.diff(first), *(np.add.reduceat(x, first[:-1]) for x in values)))
+        columns = map(np.concatenate, zip(*sums))
+        return pa.table(dict(zip(("id", "n_tokens", "n_known", "base", "context"), (docs.column("id"), *columns))))
 
-def _sums_of(table: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
-    sums = [np.concatenate([np.frombuffer(x[k].as_buffer(), kind) for x in table.column("sums")]) for k, kind in enumerate(_SUM_KINDS)]
-    return _joined(table.column("ids"), "<i8"), sums
-
-
-def _adder(parts: int):
-    """Count the words of one group; deal what they give to each text out by text."""
-
-    def add(table: pa.Table) -> pa.Table:
-        done, words = (table.filter(check(table.column("keys"))) for check in (pc.is_null, pc.is_valid))
-        found = [_sums_of(done)] if done.num_rows else []
-        if words.num_rows:
-            keys, runs = _joined(words.column("keys"), U64), _joined(words.column("runs"), "<u4")
-            ids = np.repeat(_joined(words.column("ids"), "<i8"), runs)
-            training = np.repeat(_joined(words.column("training"), bool), runs)
-            _, place = np.unique(keys, return_inverse=True)
-            count = np.bincount(place, weights=training)[place]
-            none = np.zeros(len(ids), np.int64)
-            found.append(_summed(ids, [none, (count > 0).astype(np.int64), np.log10(count + SMOOTHING), none.astype(float)]))
-        ids = np.concatenate([ids for ids, _ in found])
-        sums = [np.concatenate(x) for x in zip(*(sums for _, sums in found))]
-        rows = [(part, ids[own].tobytes(), [x[own].tobytes() for x in sums]) for part, own in _by_part(mix(ids.astype(U64)), parts)]
-        kinds = {"place": pa.int32(), "ids": pa.binary(), "sums": pa.list_(pa.binary())}
-        return pa.table({name: pa.array([row[k] for row in rows], kind) for k, (name, kind) in enumerate(kinds.items())})
-
-    return add
-
-
-def _totals(table: pa.Table) -> pa.Table:
-    ids, sums = _summed(*_sums_of(table))
-    return pa.table(dict(zip(("id", "n_tokens", "n_known", "base", "context"), (ids, *sums))))
+    return score
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -300,38 +206,21 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     ``score`` is the log10 probability under the bigram model. Rows without an id are left out;
     those of rows that repeat an id are added up.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     texts = texts.where("id is not null")
-
-    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            number = [int(index_words(batch.column(0).slice(a, b - a)).first[-1]) + b - a for a, b in slabs(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([pa.array([sum(number)], pa.int64())], ["n"])
-
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    tokens = texts.where("training").select("text").mapInArrow(words, "n long").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    parts = 1 << int(size // GROUP_BYTES).bit_length()
-    frequent = max(1.0, tokens / MAX_FREQUENT)
-    counts = texts.select("text", "training").mapInArrow(_counter(parts), _COUNTS)
-    schema = "part int, bigram boolean, distinct long, bits binary, frequent binary, learnt binary, levels int"
-    found = counts.groupBy("part", "bigram").applyInArrow(_segmenter(frequent), schema).toArrow()
-    distinct = sum(found.column("distinct").to_pylist())
-    keys = np.concatenate([np.zeros(0, U64), *(np.frombuffer(x.as_buffer(), U64) for x in found.column("frequent"))])
-    learnt = np.concatenate([np.zeros(0, "<i8"), *(np.frombuffer(x.as_buffer(), "<i8") for x in found.column("learnt"))])
-    order = np.argsort(keys)
-    filters = []
-    for bigram in (False, True):
-        segments = [np.zeros(1, np.uint8)] * parts
-        for row in range(found.num_rows):
-            if found.column("bigram")[row].as_py() == bigram:
-                segments[found.column("part")[row].as_py()] = np.frombuffer(found.column("bits")[row].as_buffer(), np.uint8)
-        filters.append(_Filter.of(segments))
-    levels = max(found.column("levels").to_pylist(), default=0)
-    model = spark.sparkContext.broadcast(_Model(keys[order], learnt[order], *filters, levels, max(1, tokens)))
-    blocks = texts.mapInArrow(_scorer(model, parts), "part int, keys binary, ids binary, runs binary, training binary, sums array<binary>")
-    added = blocks.groupBy("part").applyInArrow(_adder(parts), "place int, ids binary, sums array<binary>")
-    sums = added.groupBy("place").applyInArrow(_totals, "id long, n_tokens long, n_known long, base double, context double")
+    # A row's chunk depends on its contents alone, so both passes find the same chunks.
+    texts = texts.withColumn("chunk", F.pmod(F.xxhash64("id", "text"), F.lit(size // CHUNK_BYTES + 1)))
+    asked = texts.groupBy("chunk").applyInArrow(_asker(size // SEGMENT_BYTES + 1), "chunk long, segment int, pair boolean, keys binary, learnt binary")
+    answers = asked.groupBy("segment", "pair").applyInArrow(
+        _answer, "chunk long, segment int, pair boolean, levels binary, counts binary, n_tokens long, n_distinct long"
+    )
+    answers = stored(answers, "ngram_levels")
+    tokens, distinct = answers.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("n_tokens", "n_distinct"))).first()
+    sums = texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        _scorer(max(1, tokens)), "id long, n_tokens long, n_known long, base double, context double"
+    )
+    sums = sums.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "context")))
     # With nothing learnt all tokens are equally unlikely.
     base = F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(tokens + SMOOTHING * (distinct + 1))))
     return sums.select(

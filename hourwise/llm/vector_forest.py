@@ -26,6 +26,8 @@ MIN_COSINE = 0.9
 TREES = 12
 # Vectors on average in a leaf, before those near a split are added.
 LEAF_ROWS = 256
+# A leaf with more vectors than this is split on by the task that compares them.
+MOST_LEAF_ROWS = 1024
 # Share of the spread along a direction, on either side of a split, that goes both ways.
 SPILL = 0.1
 # The splits are placed by this many vectors; every vector is then sent down every tree.
@@ -105,12 +107,28 @@ def _linked(unit: np.ndarray, left: slice, right: slice, min_cosine: float) -> I
         yield rows, linked
 
 
+def _small_leaves(unit: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
+    """Rows of a leaf, split on in the same way until each part is small.
+
+    The forest is fitted on a sample and has only so many leaves, so these grow with the table.
+    """
+    waiting = [np.arange(len(unit))]
+    while waiting:
+        rows = waiting.pop()
+        if len(rows) > MOST_LEAF_ROWS:
+            along = unit[rows] @ random.standard_normal(unit.shape[1])
+            beyond, width = along - np.median(along), SPILL * along.std()
+            parts = [rows[beyond < width], rows[beyond >= -width]]
+            if max(map(len, parts)) < len(rows):
+                waiting += parts
+                continue
+        yield rows
+
+
 def _comparer(min_cosine: float):
     """The vectors of a leaf that have links, with the smallest id that each can reach there."""
 
-    def compare(table: pa.Table) -> pa.Table:
-        table = table.sort_by("id")
-        ids, unit = table.column("id").to_numpy(), _unit(_matrix(table.column("vector").combine_chunks()))
+    def roots(ids: np.ndarray, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         near = np.concatenate([linked.any(axis=1) for _, linked in _linked(unit, slice(0, len(ids)), slice(0, len(ids)), min_cosine)])
         ids, unit = ids[near], unit[near]
         everyone, label, settled = slice(0, len(ids)), np.arange(len(ids)), False
@@ -120,7 +138,14 @@ def _comparer(min_cosine: float):
                 label[rows] = np.minimum(label[rows], np.where(linked, label, len(ids)).min(axis=1))
             label = label[label]
             settled = (label == last).all()
-        return pa.table({"id": ids, "root": ids[label]})
+        return ids, ids[label]
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("id")
+        ids, unit = table.column("id").to_numpy(), _unit(_matrix(table.column("vector").combine_chunks()))
+        leaves = _small_leaves(unit, np.random.default_rng([SEED, table.column("leaf")[0].as_py()]))
+        found = [roots(ids[rows], unit[rows]) for rows in leaves]
+        return pa.table(dict(zip(("id", "root"), map(np.concatenate, zip(*found)))))
 
     return compare
 
