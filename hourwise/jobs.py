@@ -146,7 +146,7 @@ def run_on_warehouse(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="hourwise", description=__doc__.splitlines()[0])
     parser.add_argument("query", choices=sorted(QUERIES | WAREHOUSE_JOBS))
-    parser.add_argument("source_root", help="folder holding <table>.parquet for each source table")
+    parser.add_argument("source_root", help="folder holding <table>.parquet for each source table, or jdbc: URL of a database")
     parser.add_argument("--out", help="write the result here as Parquet instead of showing it")
     parser.add_argument("--warehouse", help="folder of a warehouse that is kept between runs")
     parser.add_argument("--window", action="append", help="start of an hour to run; may be repeated")

@@ -1,5 +1,5 @@
 """Schemas, source readers, warehouse tables and document writers."""
 
-from hourwise.sources.readers import JdbcSources, Sources
+from hourwise.sources.readers import Sources
 
-__all__ = ["JdbcSources", "Sources"]
+__all__ = ["Sources"]

@@ -5,10 +5,12 @@ All events, names and emails are made up for the tests.
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from hourwise.jobs import main
 from hourwise.operators.rollup import rollup_periods
@@ -156,3 +158,14 @@ def test_seeded_readings_get_new_ids_and_keep_stored_events(spark, duck):
     rows = quality.seed_telemetry(spark, source).collect()
     assert len(rows) == len({r.event_id for r in rows}) == len(EDGE_EVENTS) + 240
     assert {tuple(r) for r in rows} >= set(EDGE_EVENTS)
+
+
+def test_many_emptied_hours_are_cleared_and_others_keep_their_rows(spark):
+    hours = [ts("2024-03-01 00:00") + dt.timedelta(hours=n) for n in range(12)]
+    source = write_sources(spark, {"telemetry_events": [event(n, str(hour), "a", "d1", "movement", 1.0, 1.0, 50) for n, hour in enumerate(hours)]})
+    warehouse = Warehouse(spark, new_output_dir(spark, "test-emptied")).ensure_tables()
+    rows = rollup_periods(Sources(spark, source).events(), "hour").cache()
+    warehouse.overwrite_windows(ROLLUP_TABLE, rows)
+    warehouse.replace_range(ROLLUP_TABLE, rows.where(F.col("period_start") == hours[4]), hours[1], hours[11], filled={2024030104})
+    kept = sorted(row.period_start for row in warehouse.read(ROLLUP_TABLE).collect())
+    assert kept == [hours[0], hours[4], hours[11]]
