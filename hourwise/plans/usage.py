@@ -65,15 +65,19 @@ def errors_before_low_battery(spark: SparkSession, source_root: str, hours: int
     device = Window.partitionBy(*KEYS)
     earlier = device.orderBy("at", "event_id").rowsBetween(Window.unboundedPreceding, -1)
     too_early = device.orderBy("at").rangeBetween(Window.unboundedPreceding, -hours * _HOUR_MICROS - 1)
-    recent = device.orderBy("at").rangeBetween(-hours * _HOUR_MICROS, 0)
     found = events.withColumns({
         "before": F.last("battery_level", ignorenulls=True).over(earlier),
         "errors": F.count("error_ts").over(earlier) - F.count("error_ts").over(too_early),
-        # Errors at the very time of the event come last, so they never hide an earlier one.
-        "first_error_ts": F.min("error_ts").over(recent),
     })
     low = (F.col("battery_level") < BATTERY_LOW_THRESHOLD) & (F.col("before") >= BATTERY_LOW_THRESHOLD) & (F.col("errors") > 0)
-    return found.where(low).select("event_id", *KEYS, F.col("event_ts").alias("low_ts"), "errors", "first_error_ts")
+    # Low events are put where their hours begin. Going back in time from the last error, the error met last
+    # before that place is the first of those hours. Errors at the very place count.
+    place = lambda at, start, error_ts: F.struct(at.alias("place"), F.lit(start).alias("start"), error_ts.alias("first_error_ts"))
+    nothing = F.lit(None).cast("timestamp_ntz")
+    places = F.array(F.when(low, place(F.col("at") - hours * _HOUR_MICROS, True, nothing)), F.when(F.col("error_ts").isNotNull(), place(F.col("at"), False, F.col("error_ts"))))
+    back = device.orderBy(F.col("place").desc(), "start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = found.select("event_id", *KEYS, F.col("event_ts").alias("low_ts"), "errors", F.inline(F.array_compact(places)))
+    return placed.withColumn("first_error_ts", F.last("first_error_ts", ignorenulls=True).over(back)).where("start").drop("place", "start")
 
 
 def unusual_readings(spark: SparkSession, source_root: str, least: int = 20, factor: float = 6.0) -> DataFrame:

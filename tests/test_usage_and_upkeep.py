@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import glob
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -117,6 +118,25 @@ def test_errors_in_the_hours_before_a_battery_runs_low(spark):
     ]
 
 
+def test_first_errors_are_found_without_searching_the_hours_of_each_event(spark):
+    # One made-up device that sends a reading every 0.2 seconds: each has 108,000 others in the six hours before it.
+    n = 200_000
+    level = F.when(F.col("id") == n - 1, 5).otherwise(50)
+    kind = F.when(F.col("id") % 1000 == 0, "error").otherwise("other")
+    at = F.timestamp_add("SECOND", F.floor(F.col("id") / 5), F.lit("2025-01-01").cast("timestamp_ntz"))
+    none = F.lit(None).cast("double")
+    events = spark.range(n).select(
+        F.col("id").alias("event_id"), at.alias("event_ts"), F.lit("a").alias("user_id"), F.lit("d1").alias("prosthesis_id"), kind.alias("event_type"),
+        none.alias("signal_level"), none.alias("noise_level"), level.alias("battery_level"), at.alias("received_at"),
+    )
+    source = write_sources(spark, {})
+    events.write.mode("append").parquet(f"{source}/telemetry_events.parquet")
+    began = time.monotonic()
+    (found,) = usage.errors_before_low_battery(spark, source).collect()
+    assert (found.event_id, found.errors, found.first_error_ts) == (n - 1, 108, ts("2025-01-01 05:06:40"))
+    assert time.monotonic() - began < 30
+
+
 def test_outliers_do_not_hide_themselves(spark):
     signals = [10.0, 11.0, 12.0, 13.0] * 5 + [1e6, float("nan"), None]
     rows = [reading(k, f"2025-01-01 10:{k:02d}", signal=x) for k, x in enumerate(signals)]
