@@ -8,18 +8,21 @@ import io
 import json
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from hourwise.operators import reports
 from hourwise.operators.crm import upsert
 from hourwise.operators.reports import batch_reports, user_report
 from hourwise.plans import mart, reporting
 from hourwise.settings import new_output_dir
 from hourwise.sources.event_store import EventStore
+from hourwise.sources.export import write_documents
 from hourwise.sources.readers import Sources
 from hourwise.sources.schemas import CRM_UPSERTS, CRM_USERS, REPORT_REQUESTS
 from hourwise.sources.tables import MART_TABLE, STAGING, Warehouse
-from tests.fixtures import EDGE_EVENTS, EDGE_SNAPSHOTS, ts, write_sources
+from tests.fixtures import EDGE_EVENTS, EDGE_SNAPSHOTS, event, ts, write_sources
 
 WINDOW = ts("2024-01-31 23:00:00")
 
@@ -238,3 +241,30 @@ def test_batch_document_tables_hold_whole_documents(spark):
     json_docs = {r.request_id: json.loads(r.document) for r in reporting.report_json_batch(spark, root).collect()}
     assert [i["period_start"] for i in json_docs[2]["items"]] == ["2024-02-01T00:00:00", "2024-01-31T23:00:00", "2024-01-31T23:00:00"]
     assert json_docs[3] == {"user_id": "zz", "items": []}
+
+
+def test_reports_of_one_user_are_read_from_shared_pages(spark, monkeypatch):
+    # Events and requests made up for the test: two devices in each of six hours, and every range of them.
+    monkeypatch.setattr(reports, "REQUESTS_PER_COPY", 5)
+    hours = [f"2024-03-01 {h:02}:00:00" for h in (1, 2, 3, 5, 6, 7)]
+    events = [event(10 * k + d, h, "a", f"d{d}", "other", 1.0, 1.0, 50) for k, h in enumerate(hours) for d in (1, 2)]
+    bounds = [None, *(ts(f"2024-03-01 {h:02}:{m}:00") for h in range(9) for m in ("00", "30"))]
+    ranges = [(f, t) for f in bounds for t in bounds]
+    requests = [(k, ts("2024-03-02 00:00:00"), "a", f, t, "json") for k, (f, t) in enumerate(ranges)]
+    root = write_sources(spark, {"telemetry_events": events, "report_requests": requests})
+    answered = batch_reports(mart.mart_from_sources(Sources(spark, root)), Sources(spark, root).report_requests(), limit=3)
+    found = {}
+    for r in answered.collect():
+        found.setdefault(r.request_id, {})[r.position] = (r.period_start, r.prosthesis_id)
+    newest = sorted(((ts(h), f"d{d}") for h in hours for d in (1, 2)), key=lambda r: (-r[0].timestamp(), r[1]))
+    hour = ts("2024-03-01 01:00:00") - ts("2024-03-01 00:00:00")
+    for k, (f, t) in enumerate(ranges):
+        rows = [r for r in newest if (f is None or r[0] >= f) and (t is None or r[0] + hour <= t)][:3]
+        assert found.get(k, {}) == dict(enumerate(rows, 1)), (f, t)
+
+
+def test_large_documents_are_stored_in_small_groups(spark, tmp_path):
+    documents = spark.range(0, 40, 1, 1).select("id", F.expr("array_join(transform(sequence(1, 8000), x -> sha2(string(x * 40 + id), 512)), '')").alias("document"))
+    write_documents(documents, f"{tmp_path}/documents")
+    (part,) = glob.glob(f"{tmp_path}/documents/part-*")
+    assert pq.ParquetFile(part).metadata.num_row_groups > 1
