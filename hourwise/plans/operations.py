@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hourwise.functions.text import empty_if_null
 from hourwise.functions.time import hour_start, ntz, parse_ntz, seconds_between
 from hourwise.operators.asof import load_as_of, load_grid, records_by_load
-from hourwise.operators.dedup import canonical_events
+from hourwise.operators.dedup import canonical_events, first_deliveries
 from hourwise.operators.rollup import rollup_periods
 from hourwise.operators.runs import SUCCESS, aligned_runs, hour_spine, last_builds, latest_run_per_hour
 from hourwise.plans.mart import mart_from_sources
@@ -90,7 +90,7 @@ def missed_windows(
 
 def _hourly_arrivals(events: DataFrame) -> DataFrame:
     """First deliveries with their hour: ``event_id``, ``period_start``, ``arrived``."""
-    return canonical_events(events).select(
+    return first_deliveries(events).select(
         "event_id", hour_start("event_ts").alias("period_start"), F.col("received_at").alias("arrived")
     )
 
@@ -193,7 +193,7 @@ def as_built_frame(src: Sources) -> DataFrame:
     """
     builds = last_builds(src.etl_runs())
     seen = (
-        canonical_events(src.events())
+        first_deliveries(src.events())
         .withColumn("period_start", hour_start("event_ts"))
         .join(builds, "period_start")
         .where(F.col("received_at") < F.col("built_at"))

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from hourwise.functions.time import parse_ntz
-from hourwise.operators.dedup import canonical_events
+from hourwise.operators.dedup import first_deliveries
 from hourwise.operators.rollup import in_window, rollup_periods
 from hourwise.plans.mart import latest_crm_of, mart_from_sources
 from hourwise.settings import new_output_dir
@@ -39,7 +39,7 @@ def telemetry_window_scan(
 
 def hourly_rollup(spark: SparkSession, source_root: str) -> DataFrame:
     """The staged rollup of every hour: six measures per hour, user and device."""
-    return rollup_periods(canonical_events(Sources(spark, source_root).events()), "hour")
+    return rollup_periods(first_deliveries(Sources(spark, source_root).events()), "hour")
 
 
 def latest_per_key(spark: SparkSession, source_root: str) -> DataFrame:
