@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from hourwise.functions.text import empty_if_null
 from hourwise.functions.time import day_key, hour_start, to_second, wall_clock_micros
-from hourwise.operators.dedup import canonical_events
+from hourwise.operators.dedup import canonical_events, first_deliveries
 from hourwise.operators.medians import medians
 from hourwise.operators.quality import clean_event_type, cleaned
 from hourwise.plans.mart import latest_crm_of
@@ -86,7 +86,7 @@ def unusual_readings(spark: SparkSession, source_root: str, least: int = 20, fac
     Usual is the median of a device's readings, and the spread that of their distances from it, so the
     outliers themselves move neither. Devices with fewer than ``least`` readings are left out.
     """
-    events = canonical_events(Sources(spark, source_root).events())
+    events = first_deliveries(Sources(spark, source_root).events())
     sensors = F.array(*(F.struct(F.lit(name).alias("sensor"), F.col(f"{name}_level").alias("reading")) for name in ("signal", "noise")))
     readings = events.select("event_id", *KEYS, F.inline(sensors)).where(F.col("reading").isNotNull() & ~F.isnan("reading"))
     keys = [*KEYS, "sensor"]
