@@ -68,3 +68,11 @@ def test_a_client_gets_all_own_rows_and_no_others(spark, tmp_path):
         "signal_level": None, "noise_level": 2.5, "battery_level": 7, "received_at": "2025-01-01T10:01:00.123456",
     }
     assert [x["row"]["client_name"] for x in lines if x["table_name"] == "crm_snapshots"] == ['Doe, "J"'] * 2
+
+
+def test_exported_copies_are_compressed(spark):
+    crm = [crm_version(1, "a", "d1", "Made Up", None, "RU", "2024-01-02 00:00:00")]
+    client_data.export_client_data(spark, write_sources(spark, {"crm_snapshots": crm}))
+    root = pathlib.Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:"), "hourwise", "export_client_data")
+    newest = max(root.iterdir(), key=lambda p: p.stat().st_mtime)
+    assert [p.name.endswith(".txt.gz") for p in newest.glob("client=a/part-*")] == [True]
