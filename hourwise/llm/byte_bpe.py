@@ -31,10 +31,13 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# What one process remembers; beyond this it starts afresh, with the same results.
+# What one process remembers; beyond this it forgets the states that it learnt last, with the same results.
 MAX_STATES = 400_000
 MAX_PAIRS = 1_000_000
 MAX_STRETCHES = 200_000
+# The same where other work needs the memory as well.
+FEW_STATES = 70_000
+FEW_STRETCHES = 100_000
 REMEMBERED_CHARS = 48
 
 
@@ -46,8 +49,10 @@ class Transducer:
     new and at the end of a piece, and so are kept packed.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
         self.ranks = ranks
+        self.max_states = max_states
+        self.first_states = max_states * 3 // 5  # those of common words, which are never forgotten
         self.token = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.token[rank] = token
@@ -58,23 +63,31 @@ class Transducer:
                 self.beginnings[token[:k]] = None
         self.beginnings |= ranks
         self.halves: dict[int, tuple[int, int] | None] = {}
-        self._forget()
-
-    def _forget(self) -> None:
-        gc.unfreeze()
         self.numbers: dict[bytes, int] = {}
         self.states: list[bytes] = []
         # From state * 256 + byte to the next state; below 0 it is the complement of the next state,
         # and the move emits tokens.
         self.moves: dict[int, int] = {}
         self.emitted: dict[int, tuple[int, ...]] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self._state((((), -1, b""),))
+        self.kept = (1, 0, 0)
+
+    def _forget(self) -> None:
+        """Drop the states and moves learnt last. No older move leads to one of these states."""
+        gc.unfreeze()
+        for learnt, kept in zip((self.numbers, self.moves, self.emitted), self.kept):
+            while len(learnt) > kept:
+                learnt.popitem()
+        del self.states[len(self.numbers) :]
+        self.pairs.clear()
 
     def _state(self, guesses: tuple) -> int:
         packed = marshal.dumps(guesses, 2)  # version 2 gives equal values equal bytes
         number = self.numbers.get(packed)
         if number is None:
+            if len(self.states) == self.first_states:
+                self.kept = (self.first_states, len(self.moves), len(self.emitted))
             number = self.numbers[packed] = len(self.states)
             self.states.append(packed)
         return number
@@ -141,7 +154,7 @@ class Transducer:
 
     def encode(self, piece: bytes) -> list[int]:
         """The tokens of one piece, in time proportional to its length."""
-        if len(self.states) > MAX_STATES or len(self.pairs) > MAX_PAIRS:
+        if len(self.states) > self.max_states or len(self.pairs) > MAX_PAIRS:
             self._forget()
         state, out, moves = 0, [], self.moves
         for byte in piece:
@@ -162,8 +175,9 @@ _OPEN_SPACE = re.compile(r" (?:\s|$)")
 class Encoder:
     """Encodes whole texts; remembers the short stretches between spaces that it has met."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.transducer = Transducer(ranks)
+    def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES, max_stretches: int = MAX_STRETCHES):
+        self.transducer = Transducer(ranks, max_states)
+        self.max_stretches = max_stretches
         self.pieces = regex.compile(SPLIT).findall
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -179,7 +193,7 @@ class Encoder:
     def _stretch(self, stretch: str) -> bytes:
         packed = self.older.get(stretch) or self._encode(" " + stretch)
         if len(stretch) <= REMEMBERED_CHARS:
-            if len(self.known) >= MAX_STRETCHES:  # those not met again are forgotten next time
+            if len(self.known) >= self.max_stretches:  # those not met again are forgotten next time
                 self.older, self.known = self.known, {}
             self.known[stretch] = packed
         return packed
@@ -231,16 +245,16 @@ def token_table(rank_data: bytes) -> list[bytes]:
 
 
 @functools.lru_cache(maxsize=2)
-def encoder_of(rank_data: bytes) -> Encoder:
+def encoder_of(rank_data: bytes, small: bool = False) -> Encoder:
     """One encoder per process and vocabulary, so that tasks share what it has learnt."""
-    return Encoder(parse_ranks(rank_data))
+    return Encoder(parse_ranks(rank_data), *((FEW_STATES, FEW_STRETCHES) if small else ()))
 
 
 def _encoding(rank_data, release: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(id, text) to (id, n_tokens, ids)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = encoder_of(rank_data.value)
+        encoder = encoder_of(rank_data.value, release)
         for batch in batches:
             for row, stop in slabs(batch.column(1)):
                 part = batch.slice(row, stop - row)
@@ -248,7 +262,9 @@ def _encoding(rank_data, release: bool) -> Callable[[Iterator[pa.RecordBatch]],
                 gc.freeze()  # what the encoder remembers need not be searched for garbage
                 counts = pa.array([len(x) // 4 for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([part.column(0), counts, pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"])
+                del part, ids, counts
                 pa.default_memory_pool().release_unused()  # what was written needs no room beside the states
+            del batch  # before the next one is read
         if release:
             del encoder
             encoder_of.cache_clear()
@@ -288,8 +304,8 @@ def encode(
     Each match of the split pattern is encoded separately, without special tokens. Null texts are
     empty and have no tokens. Ids of documents are passed on as they are, nulls and repeats included.
     ``with_text`` adds the column text, decoded again from the ids in the same pass.
-    ``release`` frees the encoder's memory after each task, for applications whose workers do other
-    work as well; each task then learns its states anew.
+    ``release`` is for applications whose workers do other work as well: the encoder remembers less, and
+    its memory is freed after each task, so that each learns its states anew.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(rank_path))
     encoding, decoding = _encoding(ranks, release), _decoding(ranks, "ids", "text")

@@ -227,6 +227,15 @@ def test_encoding_equals_the_library_and_decodes(docs, none, rows):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode_ordinary(text)
 
 
+def test_an_encoder_that_must_forget_stays_small_and_right():
+    ranks, rng = byte_bpe.parse_ranks(byte_bpe.read_ranks()), random.Random(2)
+    encoder, large = byte_bpe.Encoder(ranks, max_states=300, max_stretches=50), byte_bpe.Encoder(ranks)
+    for _ in range(2000):
+        text = "".join(rng.choices("abcdehinorst'ABé漢019.- ", k=rng.randint(0, 30)))
+        assert encoder.encode(text) == large.encode(text)
+    assert 180 <= len(encoder.transducer.states) < 400 < len(large.transducer.states)
+
+
 def test_decoding_joins_characters_split_between_blocks():
     data = "é漢😀".encode()
     blocks = [np.array([byte]) for byte in data]
