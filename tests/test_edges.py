@@ -21,7 +21,7 @@ from hourwise.sources.event_store import EventStore
 from hourwise.sources.export import write_documents
 from hourwise.sources.readers import Sources
 from hourwise.sources.schemas import CRM_UPSERTS, CRM_USERS, REPORT_REQUESTS
-from hourwise.sources.tables import MART_TABLE, STAGING, Warehouse
+from hourwise.sources.tables import MART_TABLE, STAGING, Warehouse, session_conf
 from tests.fixtures import EDGE_EVENTS, EDGE_SNAPSHOTS, event, ts, write_sources
 
 WINDOW = ts("2024-01-31 23:00:00")
@@ -263,6 +263,18 @@ def test_reports_of_one_user_are_read_from_shared_pages(spark, monkeypatch):
         assert found.get(k, {}) == dict(enumerate(rows, 1)), (f, t)
 
 
+def test_rows_of_one_user_are_ranked_by_several_tasks(spark, monkeypatch, tmp_path):
+    # Events and a request made up for the test: one user with a device in each of 24 hours.
+    events = [event(h, f"2024-03-01 {h:02}:00:00", "a", "d", "other", 1.0, 1.0, 50) for h in range(24)]
+    root = write_sources(spark, {"telemetry_events": events, "report_requests": [(1, ts("2024-03-02 00:00:00"), "a", None, None, "json")]})
+    monkeypatch.setattr(reports, "new_output_dir", lambda *_: str(tmp_path / "ranked"))
+    with session_conf(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        answered = batch_reports(mart.mart_from_sources(Sources(spark, root)), Sources(spark, root).report_requests())
+        found = {r.position: r.period_start.hour for r in answered.collect()}
+    assert found == {k + 1: 23 - k for k in range(24)}
+    assert len(list((tmp_path / "ranked").rglob("rows/*.parquet"))) > 2
+
+
 def test_large_documents_are_stored_in_small_groups(spark, tmp_path):
     documents = spark.range(0, 40, 1, 1).select("id", F.expr("array_join(transform(sequence(1, 8000), x -> sha2(string(x * 40 + id), 512)), '')").alias("document"))
     write_documents(documents, f"{tmp_path}/documents")
