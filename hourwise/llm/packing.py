@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourwise.llm.byte_bpe import SPLIT, Encoder, parse_ranks, read_ranks
+from hourwise.llm.byte_bpe import MAX_STRETCHES, SPLIT, Encoder, parse_ranks, read_ranks
 from hourwise.llm.words import gathered
 
 ROW_TOKENS = 2048
@@ -26,7 +26,7 @@ class _LibraryEncoder(Encoder):
     """Remembers stretches like its parent, and leaves new ones to the tiktoken library."""
 
     def __init__(self, rank_data: bytes):
-        self.known, self.older = {}, {}
+        self.known, self.older, self.max_stretches = {}, {}, MAX_STRETCHES
         ranks = parse_ranks(rank_data)
         self.library = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 

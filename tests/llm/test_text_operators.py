@@ -257,6 +257,12 @@ def test_packing_loses_nothing(docs, none, rows):
     assert packing.pack(none).count() == 0
 
 
+def test_packing_joins_the_words_of_one_short_text(spark):
+    (row,) = packing.pack(spark.createDataFrame([(1, "one two one")], "doc_id long, text string"), row_tokens=8).collect()
+    library = byte_bpe.Encoder(byte_bpe.parse_ranks(byte_bpe.read_ranks()))
+    assert row.token_ids[:12] == library.encode("one two one") and row.segment_ends == [0, 4]
+
+
 def test_best_fit_takes_the_fullest_row_with_room():
     rng = np.random.default_rng(0)
     lengths = rng.integers(1, 101, 500)
