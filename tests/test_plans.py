@@ -14,7 +14,7 @@ from hourwise.plans import mart
 from hourwise.settings import new_output_dir
 from hourwise.sources.event_store import EventStore
 from hourwise.sources.readers import Sources
-from hourwise.sources.tables import MART_TABLE, Warehouse
+from hourwise.sources.tables import MART_TABLE, Warehouse, small_parts
 from tests.conftest import data_dir
 
 LAZY = [
@@ -81,3 +81,16 @@ def test_report_on_stored_mart_pushes_user_and_prunes_hours(spark):
 def test_report_ranking_is_cut_before_the_shuffle(spark):
     plan = plan_of(QUERIES["reports_for_all_users"](spark, data_dir("sf0.001")))
     assert "row_number(), 5000, Partial" in plan and "row_number(), 5000, Final" in plan
+
+
+def test_stored_tables_are_sorted_in_small_parts(spark):
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    seen = []
+    with small_parts(spark):
+        seen.append(spark.conf.get(key))
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2m")
+    with small_parts(spark):
+        seen.append(spark.conf.get(key))
+    spark.conf.unset(key)
+    assert seen == ["16m", "2m"] and spark.conf.get(key) == before
