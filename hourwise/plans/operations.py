@@ -191,18 +191,17 @@ def as_built_frame(src: Sources) -> DataFrame:
     A build sees the events that arrived before ``built_at`` and the CRM
     loads staged at or before it.
     """
-    builds = last_builds(src.etl_runs())
+    snapshots = src.crm_snapshots()
+    builds = load_as_of(last_builds(src.etl_runs()), load_grid(snapshots), "built_at")
     seen = (
         first_deliveries(src.events())
         .withColumn("period_start", hour_start("event_ts"))
-        .join(builds, "period_start")
+        .join(builds.select("period_start", "built_at"), "period_start")
         .where(F.col("received_at") < F.col("built_at"))
     )
     rollup = rollup_periods(seen, "hour").join(builds, "period_start")
-    snapshots = src.crm_snapshots()
-    facts = load_as_of(rollup, load_grid(snapshots), "built_at")
     known = records_by_load(snapshots)
-    joined = facts.join(known, [*KEYS, "as_of_load"], "left")
+    joined = rollup.join(known, [*KEYS, "as_of_load"], "left")
     return joined.select(
         *[
             empty_if_null(c[len("crm_"):]).alias(c) if c.startswith("crm_") else F.col(c)

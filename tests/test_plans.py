@@ -9,6 +9,7 @@ import io
 import pytest
 
 from hourwise.jobs import QUERIES
+from hourwise.operators.dedup import first_deliveries
 from hourwise.operators.reports import user_report
 from hourwise.plans import mart
 from hourwise.settings import new_output_dir
@@ -83,6 +84,12 @@ def test_report_ranking_is_cut_before_the_shuffle(spark):
     assert "row_number(), 5000, Partial" in plan and "row_number(), 5000, Final" in plan
 
 
+def test_mart_as_built_rolls_events_up_once(spark):
+    source = data_dir("sf0.001")
+    scans = lambda df: plan_of(df).count("telemetry_events.parquet")
+    assert scans(QUERIES["mart_as_built"](spark, source)) == scans(first_deliveries(Sources(spark, source).events()))
+
+
 def test_stored_tables_are_sorted_in_small_parts(spark):
     key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     seen = []
