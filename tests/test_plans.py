@@ -84,6 +84,15 @@ def test_report_ranking_is_cut_before_the_shuffle(spark):
     assert "row_number(), 5000, Partial" in plan and "row_number(), 5000, Final" in plan
 
 
+def test_pages_of_reports_are_collected_after_the_shuffle_and_hours_not_broadcast(spark):
+    plan = plan_of(QUERIES["reports_for_all_users"](spark, data_dir("sf0.001")))
+    lines = plan.splitlines()
+    (at,) = [i for i, line in enumerate(lines) if "partial_collect_list" in line]
+    assert any("Exchange hashpartitioning(user_id" in line for line in lines[at + 1 : at + 3])
+    (joined,) = [line for line in lines if "Join" in line and "_hour" in line]
+    assert "SortMergeJoin" in joined
+
+
 def test_mart_as_built_rolls_events_up_once(spark):
     source = data_dir("sf0.001")
     scans = lambda df: plan_of(df).count("telemetry_events.parquet")
