@@ -96,7 +96,7 @@ def apply_crm_edits(warehouse: Warehouse, current: DataFrame, changes: DataFrame
     rejected_batches(changes).write.mode("errorifexists").parquet(f"{out}/rejected_batches")
     upsert(current, changes).write.mode("errorifexists").parquet(f"{out}/crm_users")
     stage_crm(warehouse, spark.read.parquet(f"{out}/crm_users").select(*CRM_COLUMNS), loaded_at)
-    return reenrich(warehouse, staging_crm(warehouse), f"{out}/refreshed")
+    return reenrich(warehouse, staging_crm(warehouse))
 
 
 def stored_report(

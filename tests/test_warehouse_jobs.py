@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 import glob
+import os
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 from hourwise.jobs import main
 from hourwise.operators.rollup import rollup_periods
 from hourwise.plans import analytics, mart, operations, quality, reporting, warehouse_jobs
-from hourwise.settings import new_output_dir
+from hourwise.settings import new_output_dir, shared_root
 from hourwise.sources.event_store import EventStore
 from hourwise.sources.export import row_lines
 from hourwise.sources.readers import Sources
-from hourwise.sources.tables import LATEST, MART_TABLE, ROLLUP_TABLE, Warehouse, session_conf
+from hourwise.sources.tables import LATEST, MART_TABLE, ROLLUP_TABLE, STAGING, Warehouse, session_conf
 from tests.fixtures import EDGE_EVENTS, EDGE_SNAPSHOTS, crm_version, event, ts, write_sources
 from tests.test_plans import plan_of
 
@@ -169,3 +170,10 @@ def test_many_emptied_hours_are_cleared_and_others_keep_their_rows(spark):
     warehouse.replace_range(ROLLUP_TABLE, rows.where(F.col("period_start") == hours[4]), hours[1], hours[11], filled={2024030104})
     kept = sorted(row.period_start for row in warehouse.read(ROLLUP_TABLE).collect())
     assert kept == [hours[0], hours[4], hours[11]]
+
+
+def test_refreshed_mart_is_written_to_its_table_alone(spark, edge_source):
+    assert mart.reenrich_mart(spark, edge_source).count() > 0
+    jobs = f"{shared_root(spark)}/hourwise/reenrich_mart"
+    files = glob.glob(f"{jobs}/*/**/*.parquet", recursive=True)
+    assert {os.path.relpath(f, jobs).split("/")[1] for f in files} <= {STAGING, LATEST, MART_TABLE}
