@@ -20,7 +20,7 @@ from hourwise.settings import new_output_dir, shared_root
 from hourwise.sources.event_store import EventStore
 from hourwise.sources.export import row_lines
 from hourwise.sources.readers import Sources
-from hourwise.sources.tables import LATEST, MART_TABLE, ROLLUP_TABLE, STAGING, Warehouse, session_conf
+from hourwise.sources.tables import LATEST, MART_TABLE, ROLLUP_TABLE, STAGING, Warehouse, rewrite_partitions, session_conf
 from tests.fixtures import EDGE_EVENTS, EDGE_SNAPSHOTS, crm_version, event, ts, write_sources
 from tests.test_plans import plan_of
 
@@ -177,3 +177,12 @@ def test_refreshed_mart_is_written_to_its_table_alone(spark, edge_source):
     jobs = f"{shared_root(spark)}/hourwise/reenrich_mart"
     files = glob.glob(f"{jobs}/*/**/*.parquet", recursive=True)
     assert {os.path.relpath(f, jobs).split("/")[1] for f in files} <= {STAGING, LATEST, MART_TABLE}
+
+
+def test_rows_between_two_writes_are_stored_compressed(spark, edge_source):
+    store = EventStore(spark, new_output_dir(spark, "test-rewrite")).ensure()
+    store.load(Sources(spark, edge_source).events())
+    stored = store.read_partitioned()
+    between = rewrite_partitions(stored, store.table, ("event_month", "event_day"), stored, lambda rows: rows)
+    assert between.inputFiles() and all(f.endswith(".zstd.parquet") for f in between.inputFiles())
+    assert store.read().count() == between.count()
